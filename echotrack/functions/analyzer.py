@@ -12,6 +12,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 try:
     import regex
@@ -38,7 +39,7 @@ def segment_words(text: str | None) -> list[str] | None:
     return list(out)
 
 
-@F.pandas_udf("array<string>")
+@F.pandas_udf(T.ArrayType(T.StringType()))
 def _segment(texts: pd.Series) -> pd.Series:
     return texts.map(segment_words)
 

@@ -46,7 +46,7 @@ def heavy_hitters(pairs: DataFrame, posts: DataFrame, share: float = 0.02, toler
     """Frequent neighbours per term with bounded error.
 
     ``pairs`` holds one (word, neighbour) row per post and neighbour;
-    ``posts`` holds word and N, the matching posts of the term. Every
+    ``posts`` holds word and posts, the number N of matching posts of the term. Every
     neighbour in at least ``share * N`` posts is returned, none in fewer than
     ``(share - 2 * tolerance) * N``, and each count lies in
     ``[true count, true count + tolerance * N]``.
@@ -55,9 +55,9 @@ def heavy_hitters(pairs: DataFrame, posts: DataFrame, share: float = 0.02, toler
     ``n`` pairs, so the summary error ``n / (k + 1)`` stays under
     ``tolerance * N`` however many words its posts carry.
     """
-    sizes = pairs.groupBy("word").agg(F.count(F.lit(1)).alias("n")).join(posts, "word")
+    sizes = pairs.groupBy("word").agg(F.count(F.lit(1)).alias("pairs")).join(posts, "word")
     budget = sizes.select(
-        "word", "n", "N", F.ceil(F.col("n") / (F.lit(tolerance) * F.col("N"))).cast("bigint").alias("k")
+        "word", "pairs", "posts", F.ceil(F.col("pairs") / (F.lit(tolerance) * F.col("posts"))).cast("bigint").alias("k")
     )
     with_budget = pairs.join(broadcast_if_small(budget.select("word", "k")), "word")
     local = with_budget.select("word", "neighbour", "k").mapInPandas(
@@ -68,10 +68,10 @@ def heavy_hitters(pairs: DataFrame, posts: DataFrame, share: float = 0.02, toler
     ranked = merged.withColumn("_pos", F.row_number().over(order) - 1)
     cut = F.coalesce(F.max(F.when(F.col("_pos") == F.col("k"), F.col("c"))).over(Window.partitionBy("word")), F.lit(0))
     pruned = ranked.withColumn("c", F.col("c") - cut).where(F.col("c") > 0)
-    est = pruned.join(budget.select("word", "n", "N"), "word").withColumn(
-        "slack", F.col("n") / (F.col("k") + F.lit(1))
+    est = pruned.join(budget.select("word", "pairs", "posts"), "word").withColumn(
+        "slack", F.col("pairs") / (F.col("k") + F.lit(1))
     )
-    keep = F.col("c") >= (F.lit(share - tolerance) * F.col("N"))
+    keep = F.col("c") >= (F.lit(share - tolerance) * F.col("posts"))
     return est.where(keep).select("word", "neighbour", (F.col("c") + F.col("slack")).cast("double").alias("count"))
 
 

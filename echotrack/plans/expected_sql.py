@@ -113,9 +113,8 @@ ARCHIVE_PLACE_COUNTS_SQL = with_ctes(RAW_POSTS, TERMS, RAW_MATCHES) + """
 SELECT m.word, p.place, count(*)::BIGINT AS count FROM raw_matches m JOIN rp p USING (rid) GROUP BY ALL"""
 
 UNPLACED_POST_COUNT_SQL = """
-WITH pf AS (
-  SELECT value::JSON AS j FROM post_feed WHERE json_valid(value) AND json_type(value::JSON) = 'OBJECT'
-)
+WITH v AS (SELECT CASE WHEN json_valid(value) THEN value::JSON END AS j FROM post_feed),
+pf AS (SELECT j FROM v WHERE json_type(j) = 'OBJECT')
 SELECT 'na' AS word, 'na' AS place,
        count(*) FILTER (WHERE coalesce(json_type(j, '$.place.name'), 'NULL') <> 'VARCHAR'
                           OR coalesce(json_type(j, '$.place.country_code'), 'NULL') <> 'VARCHAR')::BIGINT AS count
@@ -167,36 +166,36 @@ SELECT topic, count(*)::BIGINT AS rows, count(DISTINCT msg_id)::BIGINT AS distin
 FROM post_feed GROUP BY topic"""
 
 CLEAN_FEED_REJECTS_SQL = """
-WITH c AS (
+WITH v AS (SELECT CASE WHEN json_valid(value) THEN value::JSON END AS j FROM clean_feed),
+c AS (
   SELECT CASE
-    WHEN NOT coalesce(json_valid(value) AND json_type(value::JSON) = 'OBJECT', false) THEN 'malformed'
-    WHEN coalesce(json_type(value::JSON, '$.text'), '') <> 'VARCHAR' THEN 'missing_text'
-    WHEN coalesce(json_type(value::JSON, '$.place'), '') <> 'VARCHAR' THEN 'missing_place'
-    WHEN coalesce(json_type(value::JSON, '$.time'), 'NULL') = 'NULL' THEN 'missing_time'
+    WHEN coalesce(json_type(j), '') <> 'OBJECT' THEN 'malformed'
+    WHEN coalesce(json_type(j, '$.text'), '') <> 'VARCHAR' THEN 'missing_text'
+    WHEN coalesce(json_type(j, '$.place'), '') <> 'VARCHAR' THEN 'missing_place'
+    WHEN coalesce(json_type(j, '$.time'), 'NULL') = 'NULL' THEN 'missing_time'
     ELSE 'kept' END AS reason
-  FROM clean_feed
+  FROM v
 )
 SELECT reason, count(*)::BIGINT AS messages FROM c GROUP BY reason"""
 
 REJECT_COUNTS_SQL = f"""
-WITH c AS (
+WITH v AS (SELECT CASE WHEN json_valid(value) THEN value::JSON END AS j FROM post_feed),
+c AS (
   SELECT CASE
-    WHEN NOT coalesce(json_valid(value) AND json_type(value::JSON) = 'OBJECT', false) THEN 'malformed'
-    WHEN coalesce(json_type(value::JSON, '$.text'), '') <> 'VARCHAR' THEN 'missing_text'
-    WHEN coalesce(json_type(value::JSON, '$.place.name'), '') <> 'VARCHAR'
-      OR coalesce(json_type(value::JSON, '$.place.country_code'), '') <> 'VARCHAR' THEN 'missing_place'
-    WHEN coalesce(json_type(value::JSON, '$.timestamp_ms'), 'NULL') = 'NULL' THEN 'missing_time'
-    WHEN regexp_matches(regexp_replace(value::JSON ->> '$.text', '[^\\x00-\\x7F]', '', 'g'), {BARE_HASH}) THEN 'bare_hash'
+    WHEN coalesce(json_type(j), '') <> 'OBJECT' THEN 'malformed'
+    WHEN coalesce(json_type(j, '$.text'), '') <> 'VARCHAR' THEN 'missing_text'
+    WHEN coalesce(json_type(j, '$.place.name'), '') <> 'VARCHAR'
+      OR coalesce(json_type(j, '$.place.country_code'), '') <> 'VARCHAR' THEN 'missing_place'
+    WHEN coalesce(json_type(j, '$.timestamp_ms'), 'NULL') = 'NULL' THEN 'missing_time'
+    WHEN regexp_matches(regexp_replace(j ->> '$.text', '[^\\x00-\\x7F]', '', 'g'), {BARE_HASH}) THEN 'bare_hash'
     ELSE 'kept' END AS reason
-  FROM post_feed
+  FROM v
 )
 SELECT reason, count(*)::BIGINT AS messages FROM c GROUP BY reason"""
 
 LATE_POST_REPORT_SQL = """
-WITH p AS (
-  SELECT topic, received_at, value::JSON ->> '$.timestamp_ms' AS t FROM post_feed
-  WHERE json_valid(value) AND json_type(value::JSON) = 'OBJECT'
-),
+WITH v AS (SELECT topic, received_at, CASE WHEN json_valid(value) THEN value::JSON END AS j FROM post_feed),
+p AS (SELECT topic, received_at, j ->> '$.timestamp_ms' AS t FROM v WHERE json_type(j) = 'OBJECT'),
 d AS (
   SELECT topic, received_at, epoch_us(received_at) - TRY_CAST(t AS BIGINT) * 1000 AS delay_us FROM p
   WHERE regexp_full_match(t, '[0-9]+') AND TRY_CAST(t AS BIGINT) IS NOT NULL

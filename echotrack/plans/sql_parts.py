@@ -20,10 +20,8 @@ BARE_HASH = _q(BARE_HASH_RE)
 
 # Usable pre-cleaned posts: JSON objects with string text and string place.
 CLEAN_POSTS = f"""
-cf AS (
-  SELECT msg_id, received_at, value, value::JSON AS j FROM clean_feed
-  WHERE json_valid(value) AND json_type(value::JSON) = 'OBJECT'
-),
+cf0 AS (SELECT msg_id, received_at, value, CASE WHEN json_valid(value) THEN value::JSON END AS j FROM clean_feed),
+cf AS (SELECT * FROM cf0 WHERE json_type(j) = 'OBJECT'),
 cp AS (
   SELECT msg_id, received_at, value, j ->> '$.text' AS text, j ->> '$.place' AS place, j
   FROM cf WHERE json_type(j, '$.text') = 'VARCHAR' AND json_type(j, '$.place') = 'VARCHAR'
@@ -31,10 +29,11 @@ cp AS (
 
 # Raw posts with text, place name and country code; rid tells repeated rows apart.
 RAW_POSTS = f"""
-pf AS (
-  SELECT row_number() OVER () AS rid, msg_id, topic, received_at, value, value::JSON AS j FROM post_feed
-  WHERE json_valid(value) AND json_type(value::JSON) = 'OBJECT'
+pf0 AS (
+  SELECT row_number() OVER () AS rid, msg_id, topic, received_at, value,
+         CASE WHEN json_valid(value) THEN value::JSON END AS j FROM post_feed
 ),
+pf AS (SELECT * FROM pf0 WHERE json_type(j) = 'OBJECT'),
 rp AS (
   SELECT rid, msg_id, received_at, j ->> '$.text' AS text,
          lower(regexp_replace(j ->> '$.place.name', '[^\\x00-\\x7F]', '', 'g') || ', ' ||

@@ -272,3 +272,77 @@ a AS (SELECT max(batch_ts) AS as_of FROM count_writes)
 SELECT target, word, key, sum(delta)::BIGINT AS count, max(batch_ts) AS last_write
 FROM l, a WHERE run = last_run GROUP BY target, word, key, as_of
 HAVING epoch_us(as_of) - epoch_us(max(batch_ts)) < 1200000000"""
+
+# Registry of the streaming jobs: stored terms and requested terms, each timed
+# by its earliest registration or request.
+_STREAM_REGISTRY = f"""
+reg AS (
+  SELECT word, min(t) AS registered_at FROM (
+    SELECT word, registered_at AS t FROM tracked_terms WHERE word IS NOT NULL
+    UNION ALL
+    SELECT unnest(regexp_extract_all(value, {WORD})) AS word, requested_at AS t FROM term_requests
+  ) GROUP BY word
+),
+reg_tok AS (SELECT DISTINCT word, unnest(regexp_extract_all(lower(word), {TOKEN})) AS tok FROM reg)"""
+
+_STREAM_RAW_MATCHES = """
+raw_tok AS (SELECT DISTINCT rid, unnest(regexp_extract_all(lower(text), """ + TOKEN + """)) AS tok FROM rp),
+counted AS (
+  SELECT DISTINCT p.rid, t.word FROM raw_tok p JOIN reg_tok t USING (tok) JOIN rp USING (rid) JOIN reg r USING (word)
+  WHERE rp.received_at >= r.registered_at
+)"""
+
+_STREAM_CLEAN_MATCHES = """
+post_tok AS (SELECT DISTINCT msg_id, unnest(regexp_extract_all(lower(text), """ + TOKEN + """)) AS tok FROM cp),
+counted AS (
+  SELECT DISTINCT p.msg_id, t.word FROM post_tok p JOIN reg_tok t USING (tok) JOIN cp USING (msg_id) JOIN reg r USING (word)
+  WHERE cp.received_at >= r.registered_at
+)"""
+
+RAW_STREAM_JOB_SQL = with_ctes(RAW_POSTS, _STREAM_REGISTRY, _STREAM_RAW_MATCHES) + f""",
+tags AS (
+  SELECT rid, unnest(CASE WHEN regexp_matches(lower(text), {BARE_HASH}) THEN []::VARCHAR[]
+                          ELSE regexp_extract_all(lower(text), {HASHTAG}, 1) END) AS tag FROM rp
+)
+SELECT c.word, t.tag, count(*)::BIGINT AS count FROM counted c JOIN tags t USING (rid) GROUP BY ALL"""
+
+STREAM_PLACE_COUNTS_SQL = with_ctes(RAW_POSTS, _STREAM_REGISTRY, _STREAM_RAW_MATCHES) + """
+SELECT c.word, p.place, count(*)::BIGINT AS count FROM counted c JOIN rp p USING (rid) GROUP BY ALL"""
+
+STREAM_WORD_COUNTS_SQL = with_ctes(CLEAN_POSTS, _STREAM_REGISTRY, _STREAM_CLEAN_MATCHES, STOP, CLEAN_NEIGHBOURS) + """
+SELECT c.word, n.neighbour, count(*)::BIGINT AS count FROM counted c JOIN nbs n USING (msg_id) GROUP BY ALL"""
+
+_EXPIRING = """,
+g AS (
+  SELECT *, CASE WHEN lag(w) OVER win IS NULL OR epoch_us(w) - epoch_us(lag(w) OVER win) >= 1200000000
+                 THEN 1 ELSE 0 END AS new_run
+  FROM writes WINDOW win AS (PARTITION BY word, k ORDER BY w)
+),
+r AS (SELECT *, sum(new_run) OVER (PARTITION BY word, k ORDER BY w) AS run FROM g),
+l AS (SELECT *, max(run) OVER (PARTITION BY word, k) AS last_run FROM r),
+clock AS (SELECT make_timestamp(max(epoch_us(received_at) // 5000000) * 5000000) AS as_of FROM cp)
+SELECT word, k AS {key}, sum(n)::BIGINT AS count FROM l, clock WHERE run = last_run
+GROUP BY word, k, as_of HAVING epoch_us(as_of) - epoch_us(max(w)) < 1200000000"""
+
+CLEAN_STREAM_JOB_SQL = with_ctes(CLEAN_POSTS, _STREAM_REGISTRY, _STREAM_CLEAN_MATCHES, STOP, CLEAN_NEIGHBOURS) + """,
+writes AS (
+  SELECT c.word, n.neighbour AS k, make_timestamp((epoch_us(p.received_at) // 5000000) * 5000000) AS w, count(*) AS n
+  FROM counted c JOIN nbs n USING (msg_id) JOIN cp p USING (msg_id) GROUP BY ALL
+)""" + _EXPIRING.replace("{key}", "neighbour")
+
+STREAM_EXPIRING_PLACE_COUNTS_SQL = with_ctes(CLEAN_POSTS, _STREAM_REGISTRY, _STREAM_CLEAN_MATCHES) + """,
+writes AS (
+  SELECT c.word, lower(p.place) AS k, make_timestamp((epoch_us(p.received_at) // 5000000) * 5000000) AS w, count(*) AS n
+  FROM counted c JOIN cp p USING (msg_id) GROUP BY ALL
+)""" + _EXPIRING.replace("{key}", "place")
+
+KEYWORD_SUBSET_JOB_SQL = with_ctes(CLEAN_POSTS) + """
+SELECT msg_id, value FROM cf0 WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.text') = 'VARCHAR'
+  AND (contains(j ->> '$.text', 'rain') OR contains(j ->> '$.text', 'Storm'))"""
+
+TOPIC_ARCHIVE_JOB_SQL = """
+SELECT topic, CAST(received_at AS DATE) AS archive_date, msg_id, received_at, value FROM post_feed"""
+
+FORGET_TERMS_SQL = "SELECT word, degree, parent, registered_at FROM tracked_terms WHERE false"
+
+RESET_COUNTS_SQL = "SELECT target, word, key, delta AS count FROM count_writes WHERE false"

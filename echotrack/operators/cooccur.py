@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from echotrack.functions import text as T
-from echotrack.operators.joins import broadcast_if_small
 
 
 def neighbour_pairs(matches: DataFrame, stop: DataFrame | None, text_col: str = "text",
@@ -24,7 +23,7 @@ def neighbour_pairs(matches: DataFrame, stop: DataFrame | None, text_col: str =
     pairs = matches.select(*extra_cols, "word", F.explode_outer(T.distinct_lower_words(text_col)).alias("neighbour"))
     pairs = pairs.where(F.col("neighbour").isNotNull())
     if stop is not None:
-        stop_side = broadcast_if_small(stop.select(F.col("word").alias("neighbour")))
+        stop_side = stop.select(F.col("word").alias("neighbour"))
         pairs = pairs.join(stop_side, "neighbour", "left_anti")
     return pairs
 

@@ -1,20 +1,13 @@
-"""Join helpers."""
-
-from __future__ import annotations
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Rows up to which a join side is shipped whole to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking the side's row count.
-
-    The check reads at most ``max_rows + 1`` rows. Beyond the bound the side
-    is returned unchanged and Spark plans a shuffle join, which adaptive
-    execution may still turn into a broadcast once real sizes are known.
-    """
-    small = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if small else df
+"""Join strategy.
+
+Joins against the small sides here (the term registry's tokens, the stop
+list, per-term budgets) carry no broadcast hint. Spark's planner broadcasts a
+side only while its estimated size is under
+``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution re-checks
+the measured size at run time; beyond the bound the join is a sort-merge
+join, with skewed partitions split by adaptive skew handling. That size check
+costs no extra job, unlike counting the side first.
+"""
+
+# Largest side, in bytes, that the planner ships whole to every task.
+BROADCAST_THRESHOLD_BYTES = 10 * 1024 * 1024

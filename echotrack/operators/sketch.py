@@ -17,7 +17,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from echotrack.operators.joins import broadcast_if_small
 
 
 def _prune(summary: pd.DataFrame) -> pd.DataFrame:
@@ -59,7 +58,7 @@ def heavy_hitters(pairs: DataFrame, posts: DataFrame, share: float = 0.02, toler
     budget = sizes.select(
         "word", "pairs", "posts", F.ceil(F.col("pairs") / (F.lit(tolerance) * F.col("posts"))).cast("bigint").alias("k")
     )
-    with_budget = pairs.join(broadcast_if_small(budget.select("word", "k")), "word")
+    with_budget = pairs.join(budget.select("word", "k"), "word")
     local = with_budget.select("word", "neighbour", "k").mapInPandas(
         _summarize, "word STRING, neighbour STRING, c BIGINT, k BIGINT"
     )

@@ -60,12 +60,13 @@ def expiring_totals(events: DataFrame, keys: list[str], time_col: str, value_col
     ``as_of - last write < ttl_seconds``; its total is the sum of the values
     written in its last run (each row counts 1 when ``value_col`` is None).
 
-    Times are cut into buckets of ``ttl_seconds``. Inside one bucket every gap
-    is shorter than the lifetime, so only the first write of a bucket can
-    start a run, and whether it does depends only on the last write of the
-    bucket before. The plan is therefore grouped aggregates and one equi-join
-    on (key, bucket): a key written for a long time spreads over many buckets
-    instead of landing whole in one task.
+    Times are first cut into buckets of ``ttl_seconds`` and aggregated per
+    (key, bucket), with partial aggregation before the shuffle. Inside one
+    bucket every gap is shorter than the lifetime, so only a bucket's first
+    write can start a run, and whether it does depends only on the last write
+    of the key's previous non-empty bucket. The window that follows runs over
+    a key's buckets, whose number is bounded by the time span divided by the
+    lifetime, however many rows a hot key has.
     """
     ttl_us = ttl_seconds * 1_000_000
     t_us = F.unix_micros(F.col(time_col))
@@ -75,10 +76,11 @@ def expiring_totals(events: DataFrame, keys: list[str], time_col: str, value_col
         .groupBy(*keys, F.floor(F.col("_t") / F.lit(ttl_us)).alias("_b"))
         .agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.sum("_v").alias("_sum"))
     )
-    previous = buckets.select(*keys, (F.col("_b") + 1).alias("_b"), F.col("_last").alias("_prev_last"))
-    flagged = buckets.join(previous, [*keys, "_b"], "left").withColumn(
-        "_starts", F.col("_prev_last").isNull() | (F.col("_first") - F.col("_prev_last") >= F.lit(ttl_us))
-    )
+    in_order = Window.partitionBy(*keys).orderBy("_b")
+    prev_b = F.lag("_b").over(in_order)
+    prev_last = F.lag("_last").over(in_order)
+    starts = prev_b.isNull() | (prev_b < F.col("_b") - 1) | (F.col("_first") - prev_last >= F.lit(ttl_us))
+    flagged = buckets.withColumn("_starts", starts)
     last_start = F.max(F.when(F.col("_starts"), F.col("_b"))).over(Window.partitionBy(*keys))
     live = (
         flagged.withColumn("_last_start", last_start)

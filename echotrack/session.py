@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from echotrack.operators.joins import BROADCAST_THRESHOLD_BYTES
+
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
@@ -26,6 +28,8 @@ def build_session(master: str | None = None, app_name: str = "echotrack", **conf
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": str(BROADCAST_THRESHOLD_BYTES),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(BROADCAST_THRESHOLD_BYTES),
     }
     defaults.update(conf)
     for key, value in defaults.items():

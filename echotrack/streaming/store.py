@@ -12,7 +12,6 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 _VERSION = re.compile(r"^v(\d{8})$")
 
@@ -86,13 +85,8 @@ class DeltaStore:
         self.path = path.rstrip("/")
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        (
-            df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.path)
-        )
+        """Replace the folder of one batch; other batches are untouched."""
+        df.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
     def deltas(self, schema: str) -> DataFrame:
         if not exists(self.spark, self.path) or not any(n.startswith("batch_id=") for n in list_children(self.spark, self.path)):

@@ -4,8 +4,8 @@ A term matches a post when some search token of the lower-cased term equals
 some search token of the lower-cased text (``rain`` matches ``Rain,`` and
 ``#rain`` but not ``rainy``; ``hail-snow`` matches either word). The match is
 an equi-join on the token: posts are exploded into their distinct tokens and
-joined with the terms' tokens: a broadcast hash join while the registry's
-size is under the broadcast threshold, a sort-merge join beyond it (see
+joined with the terms' tokens: a broadcast hash join once the registry's
+row count is checked against a bound, a sort-merge join beyond it (see
 :mod:`echotrack.operators.joins`). A post that shares several tokens with one term meets it once per
 shared token; only the row whose token is the smallest shared one is kept, so
 each (post, term) pair appears once without any post id, shuffle or state.
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from echotrack.functions import text as T
+from echotrack.operators.joins import broadcast_if_small
 
 _TOK = "_tok"
 _POST_TOKENS = "_post_tokens"
@@ -40,7 +41,7 @@ def match_terms(posts: DataFrame, terms: DataFrame, text_col: str = "text", term
     overlap = [c for c in terms.columns if c in posts.columns and c != term_col]
     if overlap:
         raise ValueError(f"posts and terms share columns {overlap}")
-    side = term_tokens(terms, term_col, tokenizer)
+    side = broadcast_if_small(term_tokens(terms, term_col, tokenizer))
     # explode_outer: a plain explode makes Catalyst add a non-empty-array filter
     # that evaluates the token regex a second time.
     exploded = posts.withColumn(_POST_TOKENS, tokenizer(text_col)).select(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from echotrack.operators import graph as G
 from echotrack.plans import inputs
+from echotrack.plans.ingest import publish
 from echotrack.plans.stored import PLACES, WORD_EDGES, ranked_top
 from echotrack.session import checkpoint_root, scratch_path
 from echotrack.sources import terms as TR
@@ -39,23 +40,34 @@ def second_degree_expansion(registry: DataFrame, top: DataFrame) -> DataFrame:
     return G.expand(top, known=registry.select("word"), frontier=users, max_degree=2)
 
 
-def second_degree_expansion_job(spark: SparkSession, data_dir: str, k: int = 10,
-                                now: dt.datetime | None = None) -> DataFrame:
-    """Register the user terms' top connections as degree-2 terms and publish them.
+def expand_and_register(registry: VersionedTable, top: DataFrame, registered_at: dt.datetime,
+                        topic: str, sink_format: str = "text") -> DataFrame:
+    """Add the user terms' new top connections to the registry and publish them.
 
-    The registry gets a new version with the added words (degree 2, parent,
-    registration time); each added word is also written as a message for the
-    term topic. A rerun against the updated registry adds nothing.
+    Reads the registry's current version, writes a new version with the added
+    words (degree 2, parent, registration time) and publishes each added word
+    as a message for the term topic. Returns the added words; a rerun finds
+    them registered and adds nothing.
     """
+    spark = top.sparkSession
+    current = registry.read().select(*TR.REGISTRY_COLUMNS)
+    added = second_degree_expansion(current, top).checkpoint()
+    if not added.isEmpty():
+        stamped = added.withColumn("registered_at", F.lit(registered_at).cast("timestamp"))
+        registry.write(current.unionByName(stamped))
+        publish(added.select(F.col("word").alias("value")), sink_format, topic)
+    return added if not added.isEmpty() else spark.createDataFrame([], "word STRING, degree INT, parent STRING")
+
+
+def second_degree_expansion_job(spark: SparkSession, data_dir: str, k: int = 10,
+                                now: dt.datetime | None = None) -> DataFrame:
+    """Register the user terms' top k stored connections as degree-2 terms."""
     checkpoint_root(spark)
-    reg = TR.earliest_registration(inputs.tracked(spark, data_dir))
-    top = ranked_top(inputs.count_writes(spark, data_dir), WORD_EDGES, k).select("word", "key")
-    added = second_degree_expansion(reg, top).checkpoint()
-    registered_at = F.lit(now or dt.datetime.now(dt.timezone.utc)).cast("timestamp")
     registry = VersionedTable(spark, scratch_path(spark, "registry"))
-    registry.write(reg.unionByName(added.withColumn("registered_at", registered_at)))
-    added.select(F.col("word").alias("value")).write.mode("overwrite").text(scratch_path(spark, "term-topic"))
-    return added
+    registry.write(TR.earliest_registration(inputs.tracked(spark, data_dir)).select(*TR.REGISTRY_COLUMNS))
+    top = ranked_top(inputs.count_writes(spark, data_dir), WORD_EDGES, k).select("word", "key")
+    when = now or dt.datetime.now(dt.timezone.utc)
+    return expand_and_register(registry, top, when, scratch_path(spark, "term-topic"))
 
 
 def expand_multi_hop(spark: SparkSession, data_dir: str, k: int = 10, max_degree: int = 4) -> DataFrame:

@@ -63,11 +63,13 @@ def registry_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFA
 def register_terms(registry: VersionedTable, tracked: DataFrame, requests: DataFrame) -> DataFrame:
     """Upsert requests into the registry table and return the new version.
 
+    The current version is the base (the stored rows when the table is new).
     Each word appears once, from its earliest source, so registering the same
     requests again writes the same registry.
     """
-    merged = TR.merge_requests(tracked, requests)
-    registry.write(merged)
+    current = registry.read()
+    base = tracked if current is None else current
+    registry.write(TR.merge_requests(base, requests))
     return registry.read()
 
 

@@ -14,7 +14,7 @@ from echotrack.operators import rank as R
 from echotrack.operators import totals as TO
 from echotrack.plans import inputs
 from echotrack.session import scratch_path
-from echotrack.streaming.store import VersionedTable
+from echotrack.streaming.store import TotalsSnapshot, VersionedTable
 
 WORD_EDGES = "word_edges"
 HASHTAG_EDGES = "hashtag_edges"
@@ -24,8 +24,14 @@ NO_HASHTAGS = "nohashtags"
 
 
 def merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Folded totals per (target, word, key) with the latest write time."""
-    return TO.totals(inputs.count_writes(spark, data_dir))
+    """Folded totals per (target, word, key) with the latest write time.
+
+    The delta log is compacted into a snapshot of totals; later batches are
+    upserted into that snapshot by :class:`~echotrack.streaming.store.TotalsSnapshot`.
+    """
+    snapshot = TotalsSnapshot(spark, scratch_path(spark, "totals-snapshot"))
+    snapshot.compact(inputs.count_writes(spark, data_dir))
+    return snapshot.totals()
 
 
 def ranked_edges(spark: SparkSession, data_dir: str) -> DataFrame:

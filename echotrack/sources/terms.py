@@ -63,12 +63,14 @@ def merge_requests(tracked: DataFrame, requests: DataFrame) -> DataFrame:
     A word takes its earliest source; at equal times a stored row beats a
     request, then the smallest query_id or req_id wins. Requests typed in the
     form register degree-1 terms, expansion requests degree-2 terms.
+    ``tracked`` may be the stored table (with query_id) or a registry version.
     """
+    qid = F.col("query_id") if "query_id" in tracked.columns else F.lit(None).cast("string")
     stored = tracked.where(F.col("word").isNotNull()).select(
         "word",
         F.col("registered_at").alias("t"),
         F.lit(0).alias("src"),
-        F.col("query_id").alias("qid"),
+        qid.alias("qid"),
         F.lit(None).cast("bigint").alias("rid"),
         F.col("degree").cast("int").alias("degree"),
         F.col("parent"),

@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _VERSION = re.compile(r"^v(\d{8})$")
 
@@ -101,3 +102,82 @@ class DeltaStore:
         if not exists(self.spark, self.path) or not any(n.startswith("batch_id=") for n in list_children(self.spark, self.path)):
             return self.spark.createDataFrame([], schema + ", batch_id BIGINT")
         return self.spark.read.schema(schema + ", batch_id BIGINT").parquet(self.path)
+
+
+class TotalsSnapshot:
+    """Compacted totals of a delta log, upserted with new batches.
+
+    Version ``v<N>`` holds ``batches`` (the (run_id, batch_id) pairs folded
+    in so far) and ``totals`` (target, word, key, count, last_write); the
+    version counts once its totals are complete. Compacting folds only the
+    batches a snapshot does not cover yet and adds them to its totals, so a
+    batch compacted twice, or replayed after compaction, counts once. Deltas
+    already covered stay in the log untouched and are skipped on read.
+
+    A batch is the unit of compaction: compact a batch once all of its rows
+    are written, as the streaming jobs do by writing each batch at once.
+    """
+
+    BATCH_COLS = ["run_id", "batch_id"]
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _complete(self) -> list[int]:
+        found = []
+        for name in list_children(self.spark, self.path):
+            m = _VERSION.match(name)
+            if m and exists(self.spark, f"{self.path}/{name}/totals/_SUCCESS"):
+                found.append(int(m.group(1)))
+        return sorted(found)
+
+    def latest(self) -> int | None:
+        v = self._complete()
+        return v[-1] if v else None
+
+    def _part(self, version: int, part: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path}/v{version:08d}/{part}")
+
+    def pending(self, writes: DataFrame) -> DataFrame:
+        """Delta rows of batches the latest snapshot does not cover."""
+        v = self.latest()
+        if v is None:
+            return writes
+        return writes.join(self._part(v, "batches"), self.BATCH_COLS, "left_anti")
+
+    def compact(self, writes: DataFrame) -> int:
+        """Fold pending batches of ``writes`` into a new snapshot version."""
+        from echotrack.operators import totals as TO
+
+        v = self.latest()
+        fresh = self.pending(writes)
+        batches = fresh.select(*self.BATCH_COLS).distinct()
+        delta_totals = TO.totals(fresh)
+        if v is not None:
+            batches = batches.unionByName(self._part(v, "batches"))
+            delta_totals = delta_totals.unionByName(self._part(v, "totals"))
+        merged = delta_totals.groupBy(*TO.TOTAL_KEY).agg(
+            F.sum("count").alias("count"), F.max("last_write").alias("last_write")
+        )
+        nxt = (v or 0) + 1
+        batches.write.mode("overwrite").parquet(f"{self.path}/v{nxt:08d}/batches")
+        merged.write.mode("overwrite").parquet(f"{self.path}/v{nxt:08d}/totals")
+        return nxt
+
+    def totals(self, writes: DataFrame | None = None) -> DataFrame:
+        """Current totals: the latest snapshot plus any pending batches of ``writes``."""
+        from echotrack.operators import totals as TO
+
+        v = self.latest()
+        base = None if v is None else self._part(v, "totals")
+        if writes is None:
+            if base is None:
+                return self.spark.createDataFrame([], "target STRING, word STRING, key STRING, count BIGINT, last_write TIMESTAMP")
+            return base
+        fresh = TO.totals(self.pending(writes))
+        if base is None:
+            return fresh
+        return fresh.unionByName(base).groupBy(*TO.TOTAL_KEY).agg(
+            F.sum("count").alias("count"), F.max("last_write").alias("last_write")
+        )

@@ -87,3 +87,21 @@ def test_hourly_label(spark):
     rows = [("r", 0, at(3599), "places", "rain", "oslo", 1), ("r", 1, at(3600), "places", "rain", "oslo", 2)]
     got = sorted((r.hour_label, r["count"]) for r in TO.hourly_totals(writes(spark, rows)).collect())
     assert got == [("2026-03-02 00", 1), ("2026-03-02 01", 2)]
+
+
+def test_snapshot_upserts_and_skips_compacted_batches(spark, tmp_path):
+    from echotrack.streaming.store import TotalsSnapshot
+
+    rows = [("r", i, at(5 * i), "word_edges", "rain", k, i + 1) for i in range(6) for k in ("wind", "storm")]
+    rows += [("s", 0, at(1), "places", "rain", "oslo", 4), ("s", 0, at(1), "places", "rain", "oslo", 4)]
+    everything = writes(spark, rows)
+    expected = {(r.target, r.key): (r["count"], r.last_write) for r in TO.totals(everything).collect()}
+    snap = TotalsSnapshot(spark, str(tmp_path / "snap"))
+    # the first three batches, whole: a batch is the unit of compaction
+    snap.compact(writes(spark, rows[:6]))
+    assert {(r.target, r.key): (r["count"], r.last_write) for r in snap.totals(everything).collect()} == expected
+    snap.compact(everything)
+    snap.compact(everything)
+    replayed = writes(spark, rows + rows[:3])
+    assert {(r.target, r.key): (r["count"], r.last_write) for r in snap.totals(replayed).collect()} == expected
+    assert {(r.target, r.key): (r["count"], r.last_write) for r in snap.totals().collect()} == expected

@@ -116,3 +116,20 @@ def test_hourly_stream_finalises_hours(spark):
     q.awaitTermination()
     got = {(r.hour.hour, r.neighbour): r["count"] for r in spark.sql("SELECT * FROM hourly_test").collect()}
     assert got[(12, "rain")] == 2 and got[(14, "wind")] == 2
+
+
+def test_backfill_completes_the_stream(spark):
+    from echotrack.plans.cooccurrence import backfill_counts, new_terms
+
+    stop = spark.createDataFrame([("and",), ("the",)], "word STRING")
+    src, layout, tracked, requests = deployment(spark, "clean_feed", [clean_rows(0)])
+    source = SJ.Source("parquet", src, schema=SCHEMAS["clean_feed"])
+    SJ.start_counting(spark, source, layout, "clean", stop, trigger={"availableNow": True}).awaitTermination()
+    posts = spark.read.parquet(src)
+    fresh = new_terms(tracked, requests)
+    SJ.merge_backfill(spark, layout, backfill_counts(FD.clean_posts(posts), fresh, stop), 0)
+    SJ.merge_backfill(spark, layout, backfill_counts(FD.clean_posts(posts), fresh, stop), 0)
+    got = as_map(SJ.word_totals_with_backfill(spark, layout), "neighbour")
+    every = M.match_terms(FD.clean_posts(posts).select("text"), fresh.select("word"))
+    full = as_map(C.count_pairs(C.neighbour_pairs(every, stop), "word", "neighbour"), "neighbour")
+    assert {k: v for k, v in got.items() if k[0] in ("hail", "wind")} == full

@@ -178,19 +178,19 @@ c AS (
 )
 SELECT reason, count(*)::BIGINT AS messages FROM c GROUP BY reason"""
 
-REJECT_COUNTS_SQL = f"""
-WITH v AS (SELECT CASE WHEN json_valid(value) THEN value::JSON END AS j FROM post_feed),
-c AS (
-  SELECT CASE
+# Why the cleaning step rejects a raw message (first reason wins), or 'kept'.
+_RAW_REASON = f"""CASE
     WHEN coalesce(json_type(j), '') <> 'OBJECT' THEN 'malformed'
     WHEN coalesce(json_type(j, '$.text'), '') <> 'VARCHAR' THEN 'missing_text'
     WHEN coalesce(json_type(j, '$.place.name'), '') <> 'VARCHAR'
       OR coalesce(json_type(j, '$.place.country_code'), '') <> 'VARCHAR' THEN 'missing_place'
     WHEN coalesce(json_type(j, '$.timestamp_ms'), 'NULL') = 'NULL' THEN 'missing_time'
     WHEN regexp_matches(regexp_replace(j ->> '$.text', '[^\\x00-\\x7F]', '', 'g'), {BARE_HASH}) THEN 'bare_hash'
-    ELSE 'kept' END AS reason
-  FROM v
-)
+    ELSE 'kept' END"""
+
+REJECT_COUNTS_SQL = f"""
+WITH v AS (SELECT CASE WHEN json_valid(value) THEN value::JSON END AS j FROM post_feed),
+c AS (SELECT {_RAW_REASON} AS reason FROM v)
 SELECT reason, count(*)::BIGINT AS messages FROM c GROUP BY reason"""
 
 LATE_POST_REPORT_SQL = """
@@ -346,3 +346,52 @@ SELECT topic, CAST(received_at AS DATE) AS archive_date, msg_id, received_at, va
 FORGET_TERMS_SQL = "SELECT word, degree, parent, registered_at FROM tracked_terms WHERE false"
 
 RESET_COUNTS_SQL = "SELECT target, word, key, delta AS count FROM count_writes WHERE false"
+
+_NUMBER_TYPES = "('DOUBLE', 'BIGINT', 'UBIGINT')"
+
+PARSE_POSTS_SQL = f"""
+WITH v AS (SELECT msg_id, topic, received_at, CASE WHEN json_valid(value) THEN value::JSON END AS j FROM post_feed),
+o AS (SELECT *, coalesce(json_type(j) = 'OBJECT', false) AS is_object FROM v)
+SELECT msg_id, topic, received_at, is_object,
+  is_object AND coalesce(json_exists(j, '$.created_at'), false) AS has_created_at,
+  CASE WHEN json_type(j, '$.id_str') = 'VARCHAR' THEN j ->> '$.id_str' END AS id_str,
+  CASE WHEN json_type(j, '$.user.id_str') = 'VARCHAR' THEN j ->> '$.user.id_str' END AS user_id_str,
+  CASE WHEN json_type(j, '$.text') = 'VARCHAR' THEN j ->> '$.text' END AS text,
+  CASE WHEN regexp_full_match(j ->> '$.timestamp_ms', '[0-9]+')
+       THEN make_timestamp(TRY_CAST(j ->> '$.timestamp_ms' AS BIGINT) * 1000) END AS ts,
+  CASE WHEN json_type(j, '$.place.name') = 'VARCHAR' THEN j ->> '$.place.name' END AS place_name,
+  CASE WHEN json_type(j, '$.place.country_code') = 'VARCHAR' THEN j ->> '$.place.country_code' END AS country_code,
+  CASE WHEN json_type(j, '$.coordinates.coordinates[0]') IN {_NUMBER_TYPES}
+       THEN (j ->> '$.coordinates.coordinates[0]')::DOUBLE END AS lon,
+  CASE WHEN json_type(j, '$.coordinates.coordinates[1]') IN {_NUMBER_TYPES}
+       THEN (j ->> '$.coordinates.coordinates[1]')::DOUBLE END AS lat
+FROM o"""
+
+CLEAN_ARCHIVE_JOB_SQL = f"""
+WITH v AS (SELECT msg_id, CASE WHEN json_valid(value) THEN value::JSON END AS j FROM post_feed),
+c AS (SELECT msg_id, j, {_RAW_REASON} AS reason, regexp_replace(j ->> '$.text', '[^\\x00-\\x7F]', '', 'g') AS s FROM v)
+SELECT msg_id, s AS text, regexp_extract_all(s, {HASHTAG}, 1) AS hashtags,
+       regexp_replace(j ->> '$.place.name', '[^\\x00-\\x7F]', '', 'g') || ', ' ||
+       regexp_replace(j ->> '$.place.country_code', '[^\\x00-\\x7F]', '', 'g') AS place,
+       j ->> '$.timestamp_ms' AS time
+FROM c WHERE reason = 'kept'"""
+
+LIVE_CAPTURE_JOB_SQL = f"""
+WITH v AS (SELECT msg_id, value, CASE WHEN json_valid(value) THEN value::JSON END AS j FROM post_feed),
+s AS (SELECT * FROM v WHERE json_type(j) = 'OBJECT' AND coalesce(json_exists(j, '$.created_at'), false)),
+p AS (
+  SELECT msg_id, value,
+    CASE WHEN json_type(j, '$.coordinates.coordinates[0]') IN {_NUMBER_TYPES}
+         THEN (j ->> '$.coordinates.coordinates[0]')::DOUBLE END AS lon,
+    CASE WHEN json_type(j, '$.coordinates.coordinates[1]') IN {_NUMBER_TYPES}
+         THEN (j ->> '$.coordinates.coordinates[1]')::DOUBLE END AS lat,
+    CASE WHEN json_type(j, '$.place.bounding_box.coordinates[0]') = 'ARRAY'
+         THEN TRY_CAST(j -> '$.place.bounding_box.coordinates[0]' AS DOUBLE[][]) END AS ring
+  FROM s
+)
+SELECT msg_id, value FROM p
+WHERE CASE WHEN lon IS NOT NULL AND lat IS NOT NULL THEN lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90
+      ELSE coalesce(len(ring) > 0
+                    AND list_min(list_transform(ring, lambda x: x[1])) <= 180 AND list_max(list_transform(ring, lambda x: x[1])) >= -180
+                    AND list_min(list_transform(ring, lambda x: x[2])) <= 90 AND list_max(list_transform(ring, lambda x: x[2])) >= -90,
+                    false) END"""

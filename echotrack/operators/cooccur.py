@@ -14,14 +14,17 @@ from echotrack.functions import text as T
 
 
 def neighbour_pairs(matches: DataFrame, stop: DataFrame | None, text_col: str = "text",
-                    extra_cols: tuple[str, ...] = ()) -> DataFrame:
+                    extra_cols: tuple[str, ...] = (), include_self: bool = True) -> DataFrame:
     """(word, neighbour) per matched post: its distinct lower-cased words minus stop words.
 
-    The term's own words are kept as neighbours. ``stop`` has one column
-    ``word``; it is removed with an anti join.
+    The term's own words are kept as neighbours unless ``include_self`` is
+    off, which drops the neighbour equal to the lower-cased term. ``stop`` has
+    one column ``word``; it is removed with an anti join.
     """
     pairs = matches.select(*extra_cols, "word", F.explode_outer(T.distinct_lower_words(text_col)).alias("neighbour"))
     pairs = pairs.where(F.col("neighbour").isNotNull())
+    if not include_self:
+        pairs = pairs.where(F.col("neighbour") != F.lower("word"))
     if stop is not None:
         stop_side = stop.select(F.col("word").alias("neighbour"))
         pairs = pairs.join(stop_side, "neighbour", "left_anti")

@@ -2,6 +2,8 @@
 
 import json
 
+from pyspark.sql import functions as F
+
 from echotrack.functions import text as T
 from echotrack.plans import ingest
 from echotrack.sources import feeds as FD
@@ -77,3 +79,28 @@ def test_contains_any_is_case_sensitive(spark):
     df = spark.createDataFrame([("Rain",), ("rainy",), ("a Storm",)], "t STRING")
     got = [r.t for r in df.where(T.contains_any("t", ["rain", "Storm"])).collect()]
     assert got == ["rainy", "a Storm"]
+
+
+def test_archive_tree_is_cleaned_and_rerun_replaces(spark, tmp_path):
+    root = tmp_path / "archive"
+    (root / "posts_live" / "2026-03-02").mkdir(parents=True)
+    (root / "posts_replay" / "2026-03-03").mkdir(parents=True)
+    (root / "posts_live" / "2026-03-02" / "a.txt").write_text(post("one #tag") + "\n" + "{cut off" + "\n")
+    (root / "posts_replay" / "2026-03-03" / "b.txt").write_text(post("two") + "\n")
+    feed = ingest.read_archive_tree(spark, str(root)).withColumn("msg_id", F.monotonically_increasing_id())
+    out = str(tmp_path / "out")
+    report = ingest.clean_archive(spark, feed, out)
+    assert (report["read"], report["kept"], report["rejected"]) == (3, 2, 1)
+    again = ingest.clean_archive(spark, feed, out)
+    assert again["kept"] == 2
+    lines = spark.read.json(out + "/posts")
+    assert sorted(r.text for r in lines.collect()) == ["one #tag", "two"]
+    assert spark.read.parquet(out + "/rejects").first().reason == "malformed"
+
+
+def test_archive_files_listed_twice_count_twice(spark, tmp_path):
+    f = tmp_path / "a.txt"
+    f.write_text(post("x") + "\n" + post("y") + "\n")
+    got = ingest.read_archive_files(spark, [str(f), str(tmp_path / "a.txt"), str(f)])
+    assert got.count() == 6
+    assert sorted({r.list_pos for r in got.collect()}) == [1, 2, 3]

@@ -133,3 +133,20 @@ def test_backfill_completes_the_stream(spark):
     every = M.match_terms(FD.clean_posts(posts).select("text"), fresh.select("word"))
     full = as_map(C.count_pairs(C.neighbour_pairs(every, stop), "word", "neighbour"), "neighbour")
     assert {k: v for k, v in got.items() if k[0] in ("hail", "wind")} == full
+
+
+def test_unplaced_posts_counted_on_request(spark):
+    src, layout, _, _ = deployment(spark, "post_feed", [raw_rows(0)])
+    placeless = [(950, "posts_live", 0, T0, "a", raw_message("rain", None, None)),
+                 (951, "posts_live", 0, T0, "a", raw_message("x", "P", None))]
+    spark.createDataFrame(placeless, SCHEMAS["post_feed"]).coalesce(1).write.mode("append").parquet(src)
+    source = SJ.Source("parquet", src, schema=SCHEMAS["post_feed"])
+    SJ.start_counting(spark, source, layout, "raw", trigger={"availableNow": True}, count_unplaced=True).awaitTermination()
+    places = as_map(SJ.running_totals(spark, layout, "places", "place"), "place")
+    assert places[("na", "na")] == 2
+
+
+def test_kafka_source_caps_each_trigger():
+    src = SJ.kafka_source("broker:9092", "posts", "raw")
+    assert src.max_per_trigger == 1000 and src.options["subscribe"] == "posts"
+    assert SJ.kafka_source("broker:9092", "clean", "clean").max_per_trigger == 500

@@ -97,3 +97,11 @@ def test_substring_subset(spark, folder):
 def test_flagship_ranks_every_term(spark, folder):
     top = cooccurrence.top_cooccurring_words(spark, folder)
     assert top.where(F.col("rank") == 1).count() == 3
+
+
+def test_without_self_pairs(spark, folder):
+    posts = FD.clean_posts(spark.read.parquet(folder + "/clean_feed.parquet"))
+    terms = spark.createDataFrame([("rain",)], "word STRING")
+    pairs = C.neighbour_pairs(M.match_terms(posts.select("text"), terms), None, include_self=False)
+    got = {r.neighbour for r in pairs.collect()}
+    assert "rain" not in got and "rain," in got

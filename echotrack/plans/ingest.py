@@ -49,13 +49,18 @@ def clean_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per topic: rows, distinct message ids and distinct payloads."""
+    """Per topic: rows, distinct message ids and distinct payloads.
+
+    Each count is its own aggregation over a pruned scan, deduplicated
+    map-side, and the three per-topic results are joined; two distinct
+    aggregates in one ``agg`` would instead expand every row once per
+    distinct column before the shuffle.
+    """
     feed = tb.read_table(spark, data_dir, tb.POST_FEED)
-    return feed.groupBy("topic").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.countDistinct("msg_id").alias("distinct_ids"),
-        F.countDistinct("value").alias("distinct_values"),
-    )
+    rows = feed.groupBy("topic").agg(F.count(F.lit(1)).alias("rows"))
+    ids = feed.select("topic", "msg_id").distinct().groupBy("topic").agg(F.count(F.lit(1)).alias("distinct_ids"))
+    values = feed.select("topic", "value").distinct().groupBy("topic").agg(F.count(F.lit(1)).alias("distinct_values"))
+    return rows.join(ids, "topic").join(values, "topic").select("topic", "rows", "distinct_ids", "distinct_values")
 
 
 def late_post_report(spark: SparkSession, data_dir: str) -> DataFrame:

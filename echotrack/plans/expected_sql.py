@@ -395,3 +395,11 @@ WHERE CASE WHEN lon IS NOT NULL AND lat IS NOT NULL THEN lon BETWEEN -180 AND 18
                     AND list_min(list_transform(ring, lambda x: x[1])) <= 180 AND list_max(list_transform(ring, lambda x: x[1])) >= -180
                     AND list_min(list_transform(ring, lambda x: x[2])) <= 90 AND list_max(list_transform(ring, lambda x: x[2])) >= -90,
                     false) END"""
+
+COOCCURRENCE_LIFT_SQL = with_ctes(CLEAN_POSTS, TERMS, CLEAN_MATCHES, STOP, CLEAN_NEIGHBOURS) + """,
+c AS (SELECT m.word, n.neighbour, count(*) AS count FROM matches m JOIN nbs n USING (msg_id) GROUP BY ALL),
+tp AS (SELECT word, count(*) AS term_posts FROM matches GROUP BY word),
+df AS (SELECT neighbour, count(*) AS word_posts FROM nbs GROUP BY neighbour),
+n AS (SELECT count(*) AS posts FROM cp)
+SELECT c.word, c.neighbour, c.count::BIGINT AS count, c.count * n.posts / (tp.term_posts * df.word_posts) AS lift
+FROM c JOIN tp USING (word) JOIN df USING (neighbour), n"""

@@ -403,3 +403,39 @@ df AS (SELECT neighbour, count(*) AS word_posts FROM nbs GROUP BY neighbour),
 n AS (SELECT count(*) AS posts FROM cp)
 SELECT c.word, c.neighbour, c.count::BIGINT AS count, c.count * n.posts / (tp.term_posts * df.word_posts) AS lift
 FROM c JOIN tp USING (word) JOIN df USING (neighbour), n"""
+
+TERM_REPORT_JOB_SQL = with_ctes(FOLDED) + """,
+reg AS (
+  SELECT word, arg_min(degree, (registered_at, query_id)) AS degree FROM tracked_terms WHERE word IS NOT NULL GROUP BY word
+),
+users AS (SELECT word FROM reg WHERE degree = 1),
+top_e AS (SELECT word, key, count, rank FROM ranked WHERE target = 'word_edges' AND rank <= 10),
+top_p AS (SELECT word, key, count, rank FROM ranked WHERE target = 'places' AND rank <= 10),
+places AS (
+  SELECT word, list({'name': key, 'y': count, 'drilldown': 'null'} ORDER BY rank) AS places FROM top_p GROUP BY word
+),
+conns AS (
+  SELECT word, list({'name': key, 'y': count, 'drilldown': key} ORDER BY rank) AS connections FROM top_e GROUP BY word
+),
+points AS (SELECT word AS key, list({'name': key, 'y': count} ORDER BY rank) AS data FROM top_e GROUP BY word),
+drills AS (
+  SELECT e.word, list({'name': e.key, 'id': e.key, 'data': coalesce(p.data, [])} ORDER BY e.rank) AS drilldowns
+  FROM top_e e LEFT JOIN points p ON p.key = e.key GROUP BY e.word
+)
+SELECT u.word, coalesce(places, []) AS places, coalesce(connections, []) AS connections,
+       coalesce(drilldowns, []) AS drilldowns
+FROM users u LEFT JOIN places USING (word) LEFT JOIN conns USING (word) LEFT JOIN drills USING (word)"""
+
+TOPIC_CLUSTERS_SQL = with_ctes(FOLDED) + """,
+edges AS (SELECT word AS a, key AS b FROM ranked WHERE target = 'word_edges' AND rank <= 10),
+und AS (SELECT a, b FROM edges UNION SELECT b, a FROM edges),
+nodes AS (SELECT a AS node FROM und UNION SELECT b FROM und),
+reach AS (
+  WITH RECURSIVE r(node, other) AS (
+    SELECT node, node FROM nodes
+    UNION
+    SELECT r.node, und.b FROM r JOIN und ON und.a = r.other
+  )
+  SELECT node, min(other) AS cluster FROM r GROUP BY node
+)
+SELECT node, cluster FROM reach"""

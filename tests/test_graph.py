@@ -1,9 +1,15 @@
 """Graph operators against plain-Python versions on generated edge lists."""
 
+import os
 import random
 
+import pytest
+
 from echotrack.operators import graph as G
 from echotrack.operators import rank as R
+from echotrack.plans import graph
+from echotrack.plans.expected_sql import TOP_CONNECTIONS_SQL
+from tests.compare import duck
 
 
 def union_find(edges):
@@ -92,3 +98,18 @@ def test_report_keeps_terms_without_counts(spark):
         ("wind", "wind", [("rain", 4)]), ("storm", "storm", [])]
     quiet = rows["quiet"]
     assert quiet.places == [] and quiet.connections == [] and quiet.drilldowns == []
+
+
+def test_multi_hop_on_stored_totals(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        data_dir = os.path.join(data_root, folder)
+        con = duck(data_dir)
+        top = {}
+        for word, key, _, rank in sorted(con.sql(TOP_CONNECTIONS_SQL).fetchall(), key=lambda r: (r[0], r[3])):
+            top.setdefault(word, []).append(key)
+        known = sorted({r[0] for r in con.sql("SELECT DISTINCT word FROM tracked_terms WHERE word IS NOT NULL").fetchall()})
+        expected = brute_expand(top, known, known, 4)
+        got = {r.word: (r.degree, r.parent) for r in graph.expand_multi_hop(spark, data_dir).collect()}
+        if not expected:
+            pytest.fail("expansion found nothing to add")
+        assert got == expected

@@ -45,6 +45,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def _newest_complete(spark: SparkSession, path: str, marker: str) -> int | None:
+    numbers = sorted((int(m.group(1)) for m in map(_VERSION.match, list_children(spark, path)) if m), reverse=True)
+    for v in numbers:
+        if exists(spark, f"{path}/v{v:08d}/{marker}"):
+            return v
+    return None
+
+
 class VersionedTable:
     """A Parquet table replaced by writing a new numbered version folder.
 
@@ -57,17 +65,9 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def versions(self) -> list[int]:
-        found = []
-        for name in list_children(self.spark, self.path):
-            m = _VERSION.match(name)
-            if m and exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                found.append(int(m.group(1)))
-        return sorted(found)
-
     def latest(self) -> int | None:
-        v = self.versions()
-        return v[-1] if v else None
+        """The newest complete version; checks markers from the newest down."""
+        return _newest_complete(self.spark, self.path, "_SUCCESS")
 
     def read(self, schema: str | None = None) -> DataFrame | None:
         v = self.latest()
@@ -124,17 +124,8 @@ class TotalsSnapshot:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _complete(self) -> list[int]:
-        found = []
-        for name in list_children(self.spark, self.path):
-            m = _VERSION.match(name)
-            if m and exists(self.spark, f"{self.path}/{name}/totals/_SUCCESS"):
-                found.append(int(m.group(1)))
-        return sorted(found)
-
     def latest(self) -> int | None:
-        v = self._complete()
-        return v[-1] if v else None
+        return _newest_complete(self.spark, self.path, "totals/_SUCCESS")
 
     def _part(self, version: int, part: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}/v{version:08d}/{part}")

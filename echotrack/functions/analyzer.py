@@ -9,7 +9,10 @@ splits them. Everything else in matching stays on Spark.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +22,9 @@ try:
 except ImportError:  # the tokenizer needs the regex module at run time only
     regex = None
 
+# Python workers get these functions by value, so they need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Longest token the analyzer emits; longer runs are split into pieces of this size.
 MAX_TOKEN_LENGTH = 255
 

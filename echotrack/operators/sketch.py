@@ -13,12 +13,18 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 
+# Python workers get these functions by value, so they need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 def _prune(summary: pd.DataFrame) -> pd.DataFrame:
     """Cut each term's counters back to its budget ``k`` (Misra-Gries merge step)."""
     summary = summary.sort_values(["word", "c"], ascending=[True, False], kind="mergesort")

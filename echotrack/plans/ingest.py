@@ -17,6 +17,8 @@ from echotrack.sources import tables as tb
 LATE_MS = 3_600_000
 # Whole-world box [west, south, east, north]: the feed asks for every geotagged post.
 WORLD_BOX = (-180.0, -90.0, 180.0, 90.0)
+# Fields the cleaning step reads from a raw post.
+CLEANING_FIELDS = ("text", "place", "timestamp_ms")
 # Strings the demo subset keeps posts for.
 DEMO_KEYWORDS = ("rain", "Storm")
 
@@ -38,7 +40,7 @@ def quarantine(parsed: DataFrame) -> DataFrame:
 
 def reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages kept by the cleaning step and rejected per reason; they add up to all rows."""
-    parsed = inputs.parsed_raw(spark, data_dir)
+    parsed = inputs.parsed_raw(spark, data_dir, CLEANING_FIELDS)
     return parsed.groupBy(FD.raw_reject_reason().alias("reason")).agg(F.count(F.lit(1)).alias("messages"))
 
 
@@ -65,7 +67,7 @@ def duplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_post_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic and arrival hour: posts, posts an hour or more late, largest delay."""
-    parsed = inputs.parsed_raw(spark, data_dir).where(F.col("is_object") & F.col("ts").isNotNull())
+    parsed = inputs.parsed_raw(spark, data_dir, ("timestamp_ms",)).where(F.col("is_object") & F.col("ts").isNotNull())
     delay_ms = F.floor((F.unix_micros("received_at") - F.unix_micros("ts")) / F.lit(1000))
     return (
         parsed.select("topic", F.date_trunc("hour", "received_at").alias("hour"), delay_ms.alias("delay_ms"))
@@ -103,7 +105,7 @@ def clean_archive(spark: SparkSession, feed: DataFrame, out_dir: str) -> dict:
     rerun replaces it. Returns the rows read, kept and rejected, counted
     while the classified table is written.
     """
-    classified = classify_raw(FD.parse_raw(feed))
+    classified = classify_raw(FD.parse_raw(feed, CLEANING_FIELDS))
     report = Observation("clean_report")
     observed = classified.observe(
         report,
@@ -169,7 +171,7 @@ def in_box(box: tuple[float, float, float, float]):
 
 def live_capture(feed: DataFrame, box: tuple[float, float, float, float] = WORLD_BOX) -> DataFrame:
     """Status messages of the live feed inside the box, value unchanged."""
-    parsed = FD.parse_raw(feed)
+    parsed = FD.parse_raw(feed, ("created_at", "place", "coordinates"))
     return parsed.where(F.col("has_created_at") & in_box(box)).select("msg_id", "value")
 
 

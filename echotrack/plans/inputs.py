@@ -18,8 +18,9 @@ def raw_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.raw_posts(tb.read_table(spark, data_dir, tb.POST_FEED))
 
 
-def parsed_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feeds.parse_raw(tb.read_table(spark, data_dir, tb.POST_FEED))
+def parsed_raw(spark: SparkSession, data_dir: str, fields: tuple[str, ...] = feeds.RAW_FIELDS) -> DataFrame:
+    """Every raw message with the chosen top-level fields parsed."""
+    return feeds.parse_raw(tb.read_table(spark, data_dir, tb.POST_FEED), fields)
 
 
 def tracked(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ def approx_distinct_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct users per term among matching raw posts."""
-    parsed = inputs.parsed_raw(spark, data_dir).where(
+    parsed = inputs.parsed_raw(spark, data_dir, ("text", "user")).where(
         F.col("is_object") & F.col("text").isNotNull() & F.col("user_id_str").isNotNull()
     )
     m = M.match_terms(parsed.select("text", "user_id_str"), inputs.all_terms(spark, data_dir))

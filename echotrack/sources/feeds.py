@@ -22,10 +22,10 @@ from echotrack.functions import text as T
 MALFORMED = "_malformed"
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": MALFORMED, "mode": "PERMISSIVE"}
 
-RAW_SCHEMA = (
-    "created_at VARIANT, id_str VARIANT, text VARIANT, timestamp_ms VARIANT, "
-    f"user VARIANT, place VARIANT, coordinates VARIANT, {MALFORMED} STRING"
-)
+# Top-level fields of a raw post that the jobs read.
+RAW_FIELDS = ("created_at", "id_str", "text", "timestamp_ms", "user", "place", "coordinates")
+# Fields enough to tell posts with text and a place apart.
+POST_FIELDS = ("text", "place")
 CLEAN_SCHEMA = f"text VARIANT, hashtags VARIANT, place VARIANT, time VARIANT, {MALFORMED} STRING"
 
 
@@ -39,16 +39,22 @@ def _is_object() -> Column:
     return F.col("value").isNotNull() & F.col(MALFORMED).isNull()
 
 
-def parse_raw(feed: DataFrame) -> DataFrame:
+def parse_raw(feed: DataFrame, fields: tuple[str, ...] = RAW_FIELDS) -> DataFrame:
     """Raw post messages to typed columns, one row per message, repeats kept.
 
     Adds: is_object, has_created_at, id_str, user_id_str, text, ts (from
     timestamp_ms, epoch milliseconds), time_text (timestamp_ms as text),
     has_time, place_name, country_code, lon, lat and ring (the outer ring of
-    the place's bounding box as [lon, lat] pairs).
+    the place's bounding box as [lon, lat] pairs). Only the top-level
+    ``fields`` are parsed; columns that need another field are null, so a job
+    parses no more of each message than it uses.
     """
-    parsed = _parse(feed, RAW_SCHEMA)
-    p = F.col
+    schema = ", ".join(f"{f} VARIANT" for f in fields) + f", {MALFORMED} STRING"
+    parsed = _parse(feed, schema)
+
+    def p(name: str) -> Column:
+        return F.col(name) if name in fields else F.lit(None).cast("variant")
+
     is_obj = _is_object()
     place = p("place")
     return parsed.select(
@@ -75,7 +81,7 @@ def raw_posts(feed: DataFrame) -> DataFrame:
     ``place`` is the raw job's label: lower-cased 'name, cc' with characters
     above U+007F deleted.
     """
-    parsed = parse_raw(feed)
+    parsed = parse_raw(feed, POST_FIELDS)
     return parsed.where(
         F.col("is_object") & F.col("text").isNotNull() & F.col("place_name").isNotNull() & F.col("country_code").isNotNull()
     ).withColumn("place", F.lower(T.place_label(T.ascii_only("place_name"), T.ascii_only("country_code"))))

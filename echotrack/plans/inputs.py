@@ -8,9 +8,9 @@ from echotrack.sources import feeds, terms
 from echotrack.sources import tables as tb
 
 
-def clean_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_posts(spark: SparkSession, data_dir: str, fields: tuple[str, ...] = feeds.CLEAN_POST_FIELDS) -> DataFrame:
     """Usable pre-cleaned posts, every row counted (replays included)."""
-    return feeds.clean_posts(tb.read_table(spark, data_dir, tb.CLEAN_FEED))
+    return feeds.clean_posts(tb.read_table(spark, data_dir, tb.CLEAN_FEED), fields)
 
 
 def raw_posts(spark: SparkSession, data_dir: str) -> DataFrame:

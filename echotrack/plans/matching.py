@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from echotrack.operators import match as M
 from echotrack.plans import inputs
+from echotrack.sources import feeds as FD
 from echotrack.sources import terms as TR
 
 
 def clean_matches(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
     """(post, term) matches of the pre-cleaned feed, with the chosen post columns."""
-    posts = inputs.clean_posts(spark, data_dir).select("text", *cols)
+    fields = FD.CLEAN_FIELDS if "hashtags" in cols else FD.CLEAN_POST_FIELDS
+    posts = inputs.clean_posts(spark, data_dir, fields).select("text", *cols)
     return M.match_terms(posts, inputs.all_terms(spark, data_dir))
 
 

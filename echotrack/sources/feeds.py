@@ -26,7 +26,9 @@ _JSON_OPTIONS = {"columnNameOfCorruptRecord": MALFORMED, "mode": "PERMISSIVE"}
 RAW_FIELDS = ("created_at", "id_str", "text", "timestamp_ms", "user", "place", "coordinates")
 # Fields enough to tell posts with text and a place apart.
 POST_FIELDS = ("text", "place")
-CLEAN_SCHEMA = f"text VARIANT, hashtags VARIANT, place VARIANT, time VARIANT, {MALFORMED} STRING"
+# Fields of a pre-cleaned post; the stored hashtag list is parsed only when asked for.
+CLEAN_FIELDS = ("text", "hashtags", "place", "time")
+CLEAN_POST_FIELDS = ("text", "place", "time")
 
 
 def _parse(feed: DataFrame, schema: str) -> DataFrame:
@@ -87,11 +89,16 @@ def raw_posts(feed: DataFrame) -> DataFrame:
     ).withColumn("place", F.lower(T.place_label(T.ascii_only("place_name"), T.ascii_only("country_code"))))
 
 
-def parse_clean(feed: DataFrame) -> DataFrame:
+def parse_clean(feed: DataFrame, fields: tuple[str, ...] = CLEAN_FIELDS) -> DataFrame:
     """Pre-cleaned messages to typed columns: is_object, text, place, hashtags,
-    has_time and ts (the time field as epoch milliseconds)."""
-    parsed = _parse(feed, CLEAN_SCHEMA)
-    p = F.col
+    has_time and ts (the time field as epoch milliseconds). Only ``fields``
+    are parsed; columns that need another field are null."""
+    schema = ", ".join(f"{f} VARIANT" for f in fields) + f", {MALFORMED} STRING"
+    parsed = _parse(feed, schema)
+
+    def p(name: str) -> Column:
+        return F.col(name) if name in fields else F.lit(None).cast("variant")
+
     return parsed.select(
         *[c for c in feed.columns],
         _is_object().alias("is_object"),
@@ -103,9 +110,9 @@ def parse_clean(feed: DataFrame) -> DataFrame:
     )
 
 
-def clean_posts(feed: DataFrame) -> DataFrame:
+def clean_posts(feed: DataFrame, fields: tuple[str, ...] = CLEAN_POST_FIELDS) -> DataFrame:
     """Pre-cleaned messages usable as posts: JSON objects with string text and place."""
-    return parse_clean(feed).where(F.col("is_object") & F.col("text").isNotNull() & F.col("place").isNotNull())
+    return parse_clean(feed, fields).where(F.col("is_object") & F.col("text").isNotNull() & F.col("place").isNotNull())
 
 
 def clean_reject_reason() -> Column:

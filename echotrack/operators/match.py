@@ -4,11 +4,12 @@ A term matches a post when some search token of the lower-cased term equals
 some search token of the lower-cased text (``rain`` matches ``Rain,`` and
 ``#rain`` but not ``rainy``; ``hail-snow`` matches either word). The match is
 an equi-join on the token: posts are exploded into their distinct tokens and
-joined with the terms' tokens: a broadcast hash join once the registry's
-row count is checked against a bound, a sort-merge join beyond it (see
-:mod:`echotrack.operators.joins`). A post that shares several tokens with one term meets it once per
-shared token; only the row whose token is the smallest shared one is kept, so
-each (post, term) pair appears once without any post id, shuffle or state.
+joined with the terms' tokens, a broadcast hash join once the registry's row
+count is checked against a bound and a sort-merge join beyond it (see
+:mod:`echotrack.operators.joins`). A post that shares several tokens with
+one term meets it once per shared token; only the row whose token is the
+smallest shared one is kept, so each (post, term) pair appears once without
+any post id, shuffle or state.
 """
 
 from __future__ import annotations

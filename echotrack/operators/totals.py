@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from echotrack.functions import timeparts as TP
+
 BATCH_KEY = ["run_id", "batch_id", "target", "word", "key"]
 TOTAL_KEY = ["target", "word", "key"]
 TTL_SECONDS = 1200
@@ -42,12 +44,12 @@ def totals(writes: DataFrame, target: str | None = None) -> DataFrame:
 
 def hourly_totals(writes: DataFrame) -> DataFrame:
     """Folded totals per clock hour of the batch time, with a 'yyyy-MM-dd HH' label."""
-    hour = F.date_trunc("hour", F.col("batch_ts"))
+    hour = TP.utc_hour("batch_ts")
     return (
         fold_batches(writes)
         .groupBy(hour.alias("hour"), *TOTAL_KEY)
         .agg(F.sum("delta").alias("count"))
-        .select("hour", F.date_format("hour", "yyyy-MM-dd HH").alias("hour_label"), *TOTAL_KEY, "count")
+        .select("hour", TP.utc_hour_label("hour").alias("hour_label"), *TOTAL_KEY, "count")
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from echotrack.functions import text as T
+from echotrack.functions import timeparts as TP
 from echotrack.plans import inputs
 from echotrack.session import scratch_path
 from echotrack.sources import feeds as FD
@@ -70,7 +71,7 @@ def late_post_report(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = inputs.parsed_raw(spark, data_dir, ("timestamp_ms",)).where(F.col("is_object") & F.col("ts").isNotNull())
     delay_ms = F.floor((F.unix_micros("received_at") - F.unix_micros("ts")) / F.lit(1000))
     return (
-        parsed.select("topic", F.date_trunc("hour", "received_at").alias("hour"), delay_ms.alias("delay_ms"))
+        parsed.select("topic", TP.utc_hour("received_at").alias("hour"), delay_ms.alias("delay_ms"))
         .groupBy("topic", "hour")
         .agg(
             F.count(F.lit(1)).alias("posts"),
@@ -235,7 +236,7 @@ def archive_stream(stream: DataFrame, allow: list[str] | None = None, deny: list
         kept = kept.where(F.col("topic").isin(*allow))
     if deny:
         kept = kept.where(~F.col("topic").isin(*deny))
-    return kept.select("topic", F.to_date("received_at").alias("archive_date"), "msg_id", "received_at", "value")
+    return kept.select("topic", TP.utc_day("received_at").alias("archive_date"), "msg_id", "received_at", "value")
 
 
 def start_topic_archive(stream: DataFrame, out_dir: str, checkpoint: str, allow: list[str] | None = None,

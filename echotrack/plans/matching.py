@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from echotrack.functions import timeparts as TP
 from echotrack.operators import match as M
 from echotrack.plans import inputs
 from echotrack.sources import feeds as FD
@@ -83,7 +84,7 @@ def term_pair_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_daily_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matching posts per term and UTC day of posting; posts without a time are left out."""
     m = clean_matches(spark, data_dir, "ts").where(F.col("ts").isNotNull())
-    return m.groupBy("word", F.to_date("ts").alias("day")).agg(F.count(F.lit(1)).alias("posts"))
+    return m.groupBy("word", TP.utc_day("ts").alias("day")).agg(F.count(F.lit(1)).alias("posts"))
 
 
 def place_top_terms(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

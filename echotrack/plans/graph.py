@@ -70,16 +70,23 @@ def second_degree_expansion_job(spark: SparkSession, data_dir: str, k: int = 10,
     return expand_and_register(registry, top, when, scratch_path(spark, "term-topic"))
 
 
-def expand_multi_hop(spark: SparkSession, data_dir: str, k: int = 10, max_degree: int = 4) -> DataFrame:
+def expand_multi_hop(spark: SparkSession, data_dir: str, k: int = 10, max_degree: int = 4,
+                     now: dt.datetime | None = None) -> DataFrame:
     """Repeat expansion hop after hop from all registered words, up to ``max_degree``.
 
     Every round takes the top k connections of the previous round's new
-    words; the result is every word added, with its degree and parent.
+    words. The added words are registered with their degree and parent in a
+    new registry version, and returned.
     """
     checkpoint_root(spark)
-    known = TR.distinct_terms(inputs.tracked(spark, data_dir))
+    reg = TR.earliest_registration(inputs.tracked(spark, data_dir)).select(*TR.REGISTRY_COLUMNS)
+    known = reg.select("word")
     top = ranked_top(inputs.count_writes(spark, data_dir), WORD_EDGES, k).select("word", "key").checkpoint()
-    return G.expand(top, known=known, frontier=known, max_degree=max_degree)
+    added = G.expand(top, known=known, frontier=known, max_degree=max_degree)
+    registry = VersionedTable(spark, scratch_path(spark, "registry"))
+    stamp = F.lit(now or dt.datetime.now(dt.timezone.utc)).cast("timestamp")
+    registry.write(reg.unionByName(added.withColumn("registered_at", stamp)))
+    return registry.read().where(F.col("degree") >= 2).join(added.select("word"), "word").select("word", "degree", "parent")
 
 
 def mutual_top_connections(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

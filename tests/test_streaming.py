@@ -150,3 +150,20 @@ def test_kafka_source_caps_each_trigger():
     src = SJ.kafka_source("broker:9092", "posts", "raw")
     assert src.max_per_trigger == 1000 and src.options["subscribe"] == "posts"
     assert SJ.kafka_source("broker:9092", "clean", "clean").max_per_trigger == 500
+
+
+def test_topic_archive_resumes(spark):
+    from echotrack.plans import ingest
+
+    src = tempfile.mkdtemp(prefix="echotrack-src-")
+    out = tempfile.mkdtemp(prefix="echotrack-archive-")
+    spark.createDataFrame(raw_rows(0), SCHEMAS["post_feed"]).coalesce(1).write.mode("append").parquet(src)
+    source = SJ.Source("parquet", src, schema=SCHEMAS["post_feed"])
+    ingest.start_topic_archive(source.read(spark), out + "/a", out + "/c", deny=["posts_debug"]).awaitTermination()
+    spark.createDataFrame(raw_rows(100), SCHEMAS["post_feed"]).coalesce(1).write.mode("append").parquet(src)
+    ingest.start_topic_archive(source.read(spark), out + "/a", out + "/c", deny=["posts_debug"]).awaitTermination()
+    ingest.start_topic_archive(source.read(spark), out + "/a", out + "/c", deny=["posts_debug"]).awaitTermination()
+    got = spark.read.parquet(out + "/a")
+    assert got.count() == 2 * len(TEXTS)
+    assert {r.topic for r in got.select("topic").distinct().collect()} == {"posts_live"}
+    assert os.path.isdir(os.path.join(out, "a", "topic=posts_live", "archive_date=2026-03-02"))

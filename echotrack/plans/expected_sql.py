@@ -439,3 +439,16 @@ reach AS (
   SELECT node, min(other) AS cluster FROM r GROUP BY node
 )
 SELECT node, cluster FROM reach"""
+
+TERM_VELOCITY_SQL = with_ctes(CLEAN_POSTS, TERMS, CLEAN_MATCHES) + """,
+timed AS (
+  SELECT msg_id, CASE WHEN regexp_full_match(j ->> '$.time', '[0-9]+')
+                      THEN make_timestamp(TRY_CAST(j ->> '$.time' AS BIGINT) * 1000) END AS ts FROM cp
+),
+h AS (
+  SELECT m.word, date_trunc('hour', t.ts) AS hour, count(*)::BIGINT AS posts
+  FROM matches m JOIN timed t USING (msg_id) WHERE t.ts IS NOT NULL GROUP BY ALL
+)
+SELECT a.word, a.hour, a.posts, coalesce(b.posts, 0)::BIGINT AS previous,
+       CASE WHEN b.posts > 0 THEN a.posts / b.posts END AS ratio
+FROM h a LEFT JOIN h b ON b.word = a.word AND b.hour + INTERVAL 1 DAY = a.hour"""

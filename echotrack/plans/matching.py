@@ -93,3 +93,20 @@ def place_top_terms(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame
     counts = m.groupBy("place", "word").agg(F.count(F.lit(1)).alias("posts"))
     w = Window.partitionBy("place").orderBy(F.col("posts").desc(), F.col("word").asc())
     return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select("place", "word", "posts", "rank")
+
+
+def term_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per term and UTC hour of posting: matching posts, the same hour a day
+    earlier, and their ratio, to flag terms that surge.
+
+    ``previous`` is 0 when the term had no posts that hour the day before, and
+    ``ratio`` is then null. Posts without a time are left out.
+    """
+    m = clean_matches(spark, data_dir, "ts").where(F.col("ts").isNotNull())
+    hourly = m.groupBy("word", TP.utc_hour("ts").alias("hour")).agg(F.count(F.lit(1)).alias("posts"))
+    day_before = hourly.select(
+        "word", (F.col("hour") + F.expr("INTERVAL 1 DAY")).alias("hour"), F.col("posts").alias("previous")
+    )
+    joined = hourly.join(day_before, ["word", "hour"], "left").withColumn("previous", F.coalesce("previous", F.lit(0)))
+    ratio = F.when(F.col("previous") > 0, F.col("posts") / F.col("previous"))
+    return joined.select("word", "hour", "posts", F.col("previous").cast("bigint").alias("previous"), ratio.alias("ratio"))

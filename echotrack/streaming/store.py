@@ -40,6 +40,29 @@ def stamp(spark: SparkSession, path: str) -> tuple | None:
     return (int(st.getModificationTime()), int(st.getLen()))
 
 
+def write_small_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text file in one call of the file system, replacing it."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_small_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a short text file, or None if it does not exist."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(p)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))

@@ -167,3 +167,14 @@ def test_topic_archive_resumes(spark):
     assert got.count() == 2 * len(TEXTS)
     assert {r.topic for r in got.select("topic").distinct().collect()} == {"posts_live"}
     assert os.path.isdir(os.path.join(out, "a", "topic=posts_live", "archive_date=2026-03-02"))
+
+
+def test_replayed_batch_uses_its_recorded_registry(spark):
+    layout = SJ.Layout(tempfile.mkdtemp(prefix="echotrack-stream-"))
+    registry = layout.registry(spark)
+    registry.write(spark.createDataFrame([("rain", 1, None, T0)], SJ.REGISTRY_SCHEMA))
+    first = {r.word for r in SJ._registry_for_batch(spark, layout, 0).collect()}
+    registry.write(spark.createDataFrame([("rain", 1, None, T0), ("wind", 1, None, T0)], SJ.REGISTRY_SCHEMA))
+    replay = {r.word for r in SJ._registry_for_batch(spark, layout, 0).collect()}
+    later = {r.word for r in SJ._registry_for_batch(spark, layout, 1).collect()}
+    assert first == replay == {"rain"} and later == {"rain", "wind"}

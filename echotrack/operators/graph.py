@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from echotrack.session import checkpoint_root
+
 SERIES_TYPE = "array<struct<name:string,y:bigint,drilldown:string>>"
 POINTS_TYPE = "array<struct<name:string,y:bigint>>"
 DRILLDOWN_TYPE = "array<struct<name:string,id:string,data:array<struct<name:string,y:bigint>>>>"
@@ -44,6 +46,7 @@ def expand(top: DataFrame, known: DataFrame, frontier: DataFrame, max_degree: in
     that yielded the key. The new words are the next frontier; it stops early
     when a frontier is empty. Returns word, degree, parent of all added words.
     """
+    checkpoint_root(top.sparkSession)
     added = None
     known = known.select("word")
     for degree in range(first_degree, max_degree + 1):
@@ -84,6 +87,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     label, which roughly halves the remaining distance. It stops when no
     label changes.
     """
+    checkpoint_root(edges.sparkSession)
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
     both = (
         edges.select("src", "dst")

@@ -79,13 +79,13 @@ def mutual_pairs(top: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node on an edge with the smallest node of its connected component.
 
     Edges (src, dst) are taken as undirected. Each round a node takes the
     smallest label among itself and its neighbours, then jumps to its label's
-    label, which roughly halves the remaining distance. It stops when no
-    label changes.
+    label, which roughly halves the remaining distance. Labels only
+    decrease, so the rounds end; they stop when no label changes.
     """
     checkpoint_root(edges.sparkSession)
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
@@ -97,7 +97,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         .checkpoint()
     )
     labels = nodes.select("node", F.col("node").alias("cluster")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offered = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
             F.min("cluster").alias("offer")
         )

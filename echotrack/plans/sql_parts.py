@@ -1,4 +1,4 @@
-"""Building blocks of the reference SQL (DuckDB dialect) that the plans are
+"""Building blocks of the SQL statements (DuckDB dialect) that the plans are
 tested against. Each block is a common table expression over the stored
 tables, registered as views under their table names."""
 

@@ -47,7 +47,7 @@ def reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pre-cleaned messages the clean job can use ('kept') or not, per reason."""
-    parsed = FD.parse_clean(tb.read_table(spark, data_dir, tb.CLEAN_FEED))
+    parsed = FD.parse_clean(tb.read_table(spark, data_dir, tb.CLEAN_FEED), FD.CLEAN_POST_FIELDS)
     return parsed.groupBy(FD.clean_reject_reason().alias("reason")).agg(F.count(F.lit(1)).alias("messages"))
 
 
@@ -137,7 +137,7 @@ def clean_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_subset(feed: DataFrame, keywords: tuple[str, ...] | list[str]) -> DataFrame:
     """Pre-cleaned rows whose text contains any keyword (case-sensitive substring)."""
-    parsed = FD.parse_clean(feed).where(F.col("is_object") & F.col("text").isNotNull())
+    parsed = FD.parse_clean(feed, ("text",)).where(F.col("is_object") & F.col("text").isNotNull())
     return parsed.where(T.contains_any("text", list(keywords))).select("msg_id", "value")
 
 

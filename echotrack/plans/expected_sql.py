@@ -452,3 +452,15 @@ h AS (
 SELECT a.word, a.hour, a.posts, coalesce(b.posts, 0)::BIGINT AS previous,
        CASE WHEN b.posts > 0 THEN a.posts / b.posts END AS ratio
 FROM h a LEFT JOIN h b ON b.word = a.word AND b.hour + INTERVAL 1 DAY = a.hour"""
+
+USER_TOP_TERMS_SQL = with_ctes(TERMS) + f""",
+v AS (SELECT row_number() OVER () AS rid, CASE WHEN json_valid(value) THEN value::JSON END AS j FROM post_feed),
+up AS (
+  SELECT rid, j ->> '$.text' AS text, j ->> '$.user.id_str' AS user_id FROM v
+  WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.text') = 'VARCHAR' AND json_type(j, '$.user.id_str') = 'VARCHAR'
+),
+tok AS (SELECT DISTINCT rid, unnest(regexp_extract_all(lower(text), {TOKEN})) AS tok FROM up),
+m AS (SELECT DISTINCT p.rid, t.word FROM tok p JOIN term_tok t USING (tok)),
+c AS (SELECT up.user_id, m.word, count(*)::BIGINT AS posts FROM m JOIN up USING (rid) GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY posts DESC, word ASC)::INTEGER AS rank FROM c)
+SELECT user_id, word, posts, rank FROM r WHERE rank <= 5"""

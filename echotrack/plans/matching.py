@@ -110,3 +110,20 @@ def term_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = hourly.join(day_before, ["word", "hour"], "left").withColumn("previous", F.coalesce("previous", F.lit(0)))
     ratio = F.when(F.col("previous") > 0, F.col("posts") / F.col("previous"))
     return joined.select("word", "hour", "posts", F.col("previous").cast("bigint").alias("previous"), ratio.alias("ratio"))
+
+
+def user_top_terms(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For each user of the raw feed, the k tracked terms they post about most.
+
+    Posts are raw messages with text and a user id, repeated rows counted.
+    Terms are ranked by matching posts, descending, ties by word ascending.
+    A user's list is cut after aggregation, so it holds at most one row per
+    term, and the limit is applied inside each task before the shuffle.
+    """
+    from echotrack.plans.sketches import user_matches
+
+    counts = user_matches(spark, data_dir).groupBy(F.col("user_id_str").alias("user_id"), "word").agg(
+        F.count(F.lit(1)).alias("posts")
+    )
+    w = Window.partitionBy("user_id").orderBy(F.col("posts").desc(), F.col("word").asc())
+    return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

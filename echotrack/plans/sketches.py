@@ -24,11 +24,7 @@ def approx_distinct_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct users per term among matching raw posts."""
-    parsed = inputs.parsed_raw(spark, data_dir, ("text", "user")).where(
-        F.col("is_object") & F.col("text").isNotNull() & F.col("user_id_str").isNotNull()
-    )
-    m = M.match_terms(parsed.select("text", "user_id_str"), inputs.all_terms(spark, data_dir))
-    return S.approx_distinct(m, "word", "user_id_str", "users", DISTINCT_RSD)
+    return S.approx_distinct(user_matches(spark, data_dir), "word", "user_id_str", "users", DISTINCT_RSD)
 
 
 def approx_top_connections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,3 +41,11 @@ def analyzer_exact_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     standard search analyzer does, instead of the token pattern."""
     posts = inputs.clean_posts(spark, data_dir).select("msg_id", "text")
     return M.match_terms(posts, inputs.all_terms(spark, data_dir), tokenizer=analyzer_tokens).select("msg_id", "word")
+
+
+def user_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(user, term) matches of raw posts that have text and a user id, repeats kept."""
+    parsed = inputs.parsed_raw(spark, data_dir, ("text", "user")).where(
+        F.col("is_object") & F.col("text").isNotNull() & F.col("user_id_str").isNotNull()
+    )
+    return M.match_terms(parsed.select("text", "user_id_str"), inputs.all_terms(spark, data_dir))

@@ -11,24 +11,43 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from echotrack.llm import exact, mixing, queries
+from echotrack.llm import decontaminate, exact, mixing, queries, setjoin, toxicity
 from echotrack.llm.storage import saved
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
+def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drops documents that are more likely toxic than not."""
+    model = queries.toxicity_model(docs, queries.read(spark, data_dir, "labels"))
+    return toxicity.score(docs, model).where("score < 0.5").select(docs.columns)
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one of each group of equal texts."""
     return exact.keep_one(docs)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keeps one of each group of documents linked by a shingle similarity of 0.8 or more."""
+    return setjoin.keep_one(docs, words=5, percent=80)
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drops documents that hold a benchmark item."""
+    return decontaminate.drop_contaminated(docs, queries.read(spark, data_dir, "benchmark"))
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The weighted mix of the sources, each document once per repetition."""
     return mixing.repeated_rows(queries.weighted_mix(docs))
 
 
 STAGES: list[tuple[str, Stage]] = [
+    ("toxicity", drop_toxic),
     ("exact copies", drop_copies),
+    ("near copies", drop_near_copies),
+    ("benchmark leaks", drop_benchmark_leaks),
     ("source mix", mix_sources),
 ]
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from echotrack.llm import exact, mixing, render, warc
+from echotrack.llm import decontaminate, exact, mixing, passages, render, setjoin, suffixes, toxicity, warc
 from echotrack.sources.tables import table_path
 
 # Weights of the sources in the order of their names, repeated to the end.
@@ -43,3 +43,45 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible text of every page, laid out as a browser shows it."""
     return render.extract_text(read(spark, data_dir, "pages").select("page_id", "url", "html")).drop("html")
+
+
+def similar_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of documents whose three-word shingles agree to 90 percent."""
+    return setjoin.similar_documents(read(spark, data_dir, "documents"))
+
+
+# One labelled document in so many is held out to measure the toxicity model.
+HELD_OUT = 5
+
+
+def held_out(id_col: str = "doc_id"):
+    return F.crc32(F.col(id_col).cast("string")) % HELD_OUT == 0
+
+
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.Model:
+    """The model fitted on labelled documents that are not held out."""
+    labels = labels.select("doc_id", "toxic").where(~held_out())
+    return toxicity.fit(documents.select("doc_id", "text").join(labels, "doc_id"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document, with the words that account for it."""
+    documents = read(spark, data_dir, "documents").select("doc_id", "text")
+    scored = toxicity.score(documents, toxicity_model(documents, read(spark, data_dir, "labels")))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "toxic_spans")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items found in documents, with their places."""
+    return decontaminate.contaminated(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def repeated_text_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document once strings of 100 bytes that occur earlier are removed."""
+    cut = suffixes.remove_repeats(read(spark, data_dir, "documents"), length=100)
+    return cut.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages that repeat an earlier one exactly or nearly, with the place of the one that stays."""
+    return passages.repeated_passages(read(spark, data_dir, "documents"))

@@ -1,21 +1,28 @@
 """Linking similar items into components without comparing all pairs of a group.
 
 Candidate search puts items that may be similar into buckets. Within a bucket
-every item is first compared with one hub; verified links join items to
-components. Only items that are still apart are then compared with the rest
-of their bucket. A large group of near copies thus costs about one comparison
-per item, and no link that could join two components is missed.
+every item is compared with a few hubs, one after the other; verified links
+join items to components. Only items that are still apart are then compared
+with the rest of their bucket. A large group of near copies thus costs a few
+comparisons per item, and no link that could join two components is missed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from echotrack.llm.fingerprints import U64, mixed
 from echotrack.llm.storage import saved
 
+HUB_TURNS = 4
+WORDS = 8  # 64-bit words in the parity of a set
+SETS_SCHEMA = "node long, n long, " + ", ".join(f"p{i} long" for i in range(WORDS)) + ", shingles array<long>"
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of the (a, b) links; a component is named for its smallest node.
@@ -43,34 +50,85 @@ def _are_stars(links: DataFrame) -> bool:
     return twice.isEmpty() and chained.isEmpty()
 
 
-def link_similar(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """(node, component) of all nodes that have a verified link.
+def set_frame(nodes: Iterable[int], sets: Iterable[np.ndarray]) -> pd.DataFrame:
+    """Rows of SETS_SCHEMA for sets of shingle hashes."""
+    sets = list(sets)
+    marks = np.stack([parity(s) for s in sets]) if sets else np.zeros((0, WORDS), np.int64)
+    frame = pd.DataFrame(marks, columns=[f"p{i}" for i in range(WORDS)])
+    frame.insert(0, "node", list(nodes))
+    frame.insert(1, "n", [len(s) for s in sets])
+    frame["shingles"] = [s.view(np.int64) for s in sets]
+    return frame
+
+
+def parity(found: np.ndarray) -> np.ndarray:
+    """One bit for each of many groups of elements: whether the set holds an odd number of them.
+
+    Each element in which two sets differ changes one bit, so sets differ in
+    at least as many elements as their parities differ in bits.
+    """
+    counts = np.bincount((mixed(found, 8) % U64(64 * WORDS)).astype(np.int64), minlength=64 * WORDS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
 
-    ``members`` has (bucket, node), nodes being longs; ``verify`` takes pairs
-    (a, b) with a < b and returns those that are similar.
+def link_similar(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(node, component) of all nodes in a pair of similar sets that share a bucket.
+
+    Sets are similar when their Jaccard similarity is at least ``percent``
+    hundredths. ``members`` has (bucket, node), nodes being longs, and ``own``:
+    two nodes are only compared in a bucket that is the own one of either.
+    ``sets`` has the columns of SETS_SCHEMA for every node.
     """
-    members = saved(members, "bucket-members")
-    apart, links = members, None
-    for hub in (F.min("node"), F.max("node")):
-        hubs = saved(apart.groupBy("bucket").agg(hub.alias("hub")), "hubs")
-        pairs = apart.join(hubs, "bucket").where("node != hub")
-        pairs = saved(pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct(), "hub-pairs")
-        verified = saved(verify(pairs), "hub-links")
-        links = verified if links is None else links.union(verified)
+    apart = saved(members, "bucket-members")
+    marks = saved(sets.drop("shingles"), "set-parities")
+    links = None
+    for turn in range(HUB_TURNS):
+        hubs = apart.groupBy("bucket").agg(F.min_by(F.struct("node", "own"), F.xxhash64(F.lit(turn), "node")).alias("hub"))
+        pairs = apart.join(saved(hubs, "hubs"), "bucket").where("node != hub.node and (own or hub.own)")
+        verified = _verified(_ordered(pairs, "node", "hub.node"), marks, sets, percent)
+        links = verified if links is None else saved(links.union(verified), "all-links")
         found = saved(connected_components(links), "components")
-        apart = _apart(members, found)
+        apart = _apart(apart, found)
+        if apart.isEmpty():
+            return found
     main = saved(apart.groupBy("bucket").agg(F.min_by("component", "node").alias("main")), "main-components")
-    apart = saved(apart.join(main, "bucket").withColumn("outside", F.col("component") != F.col("main")), "apart")
-    outside = apart.where("outside").select("bucket", F.col("node").alias("x"), F.col("component").alias("cx"))
-    pairs = apart.join(outside, "bucket").where("component != cx and (not outside or node < x)")
-    pairs = pairs.select(F.least("node", "x").alias("a"), F.greatest("node", "x").alias("b")).distinct()
-    rest = saved(verify(saved(pairs, "rest-pairs")), "rest-links")
+    apart = apart.join(main, "bucket").withColumn("outside", F.col("component") != F.col("main"))
+    apart = saved(apart.drop("main").join(marks, "node"), "apart")
+    left, right = _prefixed(apart, "a_"), _prefixed(apart.where("outside"), "b_")
+    new = "a_component != b_component and (a_own or b_own) and (not a_outside or a_node < b_node)"
+    pairs = left.join(right, (F.col("a_bucket") == F.col("b_bucket")) & F.expr(new) & _may_be_similar(percent))
+    rest = _verified(_ordered(pairs, "a_node", "b_node"), marks, sets, percent)
     return found if rest.isEmpty() else connected_components(links.union(rest))
 
 
+def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
+    return df.toDF(*(prefix + c for c in df.columns))
+
+
+def _ordered(pairs: DataFrame, one: str, other: str) -> DataFrame:
+    return saved(pairs.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct(), "candidate-pairs")
+
+
+def _may_be_similar(percent: int) -> Column:
+    """Whether the parities of two sets (columns a_ and b_) allow a similarity of ``percent`` hundredths."""
+    bits = sum((F.bit_count(F.col(f"a_p{i}").bitwiseXOR(F.col(f"b_p{i}"))) for i in range(WORDS)), F.lit(0))
+    return (100 + percent) * bits <= (100 - percent) * (F.col("a_n") + F.col("b_n"))
+
+
+def _verified(pairs: DataFrame, marks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The (a, b) pairs of nodes whose sets are similar."""
+    close = pairs.join(_prefixed(marks, "a_"), F.col("a") == F.col("a_node")).join(
+        _prefixed(marks, "b_"), (F.col("b") == F.col("b_node")) & _may_be_similar(percent))
+    close = saved(close.select("a", "b"), "close-pairs")
+    both: Column = F.size(F.array_intersect("sa", "sb"))
+    similar = 100 * both >= percent * (F.size("sa") + F.size("sb") - both)
+    left, right = (sets.select(F.col("node").alias(x), F.col("shingles").alias("s" + x)) for x in "ab")
+    return saved(close.join(left, "a").join(right, "b").where(similar).select("a", "b").distinct(), "similar-pairs")
+
+
 def _apart(members: DataFrame, found: DataFrame) -> DataFrame:
     """Members with their component, of the buckets that still hold more than one."""
-    labelled = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = labelled.groupBy("bucket").agg(F.min("component").alias("c1"), F.max("component").alias("c2")).where("c1 != c2")
-    mixed = saved(mixed.select("bucket"), "mixed-buckets")
-    return saved(labelled.join(mixed, "bucket", "left_semi"), "still-apart")
+    labelled = members.select("bucket", "node", "own").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed_buckets = labelled.groupBy("bucket").agg(F.min("component").alias("c1"), F.max("component").alias("c2")).where("c1 != c2")
+    mixed_buckets = saved(mixed_buckets.select("bucket"), "mixed-buckets")
+    return saved(labelled.join(mixed_buckets, "bucket", "left_semi"), "still-apart")

@@ -23,8 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from echotrack.llm.fingerprints import BASE, U64, Words, grouped, mixed, shingle_sets, words_of
-from echotrack.llm.linkage import link_similar
-from echotrack.llm.setjoin import similar_pairs
+from echotrack.llm.linkage import SETS_SCHEMA, link_similar, set_frame
 from echotrack.llm.storage import saved
 
 MISSED = 0.005
@@ -83,10 +82,10 @@ def repeated_passages(documents: DataFrame, threshold: float = 0.8, words: int =
                 data = (text or "").encode("utf-8", "surrogatepass")
                 nodes += [p["node"] for p in wanted_parts]
                 parts += [data[p["start"] : p["start"] + p["size"]].decode("utf-8", "surrogatepass") for p in wanted_parts]
-            yield pd.DataFrame({"node": nodes, "shingles": [s.view(np.int64) for s in shingle_sets(parts, words)]})
+            yield set_frame(nodes, shingle_sets(parts, words))
 
-    sets = saved(held.mapInPandas(list_sets, "node long, shingles array<long>"), "passage-sets")
-    linked = link_similar(members, lambda pairs: similar_pairs(pairs, sets, round(100 * threshold)))
+    sets = saved(held.mapInPandas(list_sets, SETS_SCHEMA), "passage-sets")
+    linked = link_similar(members.withColumn("own", F.lit(True)), sets, round(100 * threshold))
 
     repeated = classes.join(linked, "node", "left").where("n > 1 or component is not null").withColumn("component", F.coalesce("component", "node"))
     repeated = saved(repeated, "repeated-passages")

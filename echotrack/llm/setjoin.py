@@ -25,11 +25,11 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from echotrack.llm.fingerprints import BASE, U64, mixed, shingle_sets
-from echotrack.llm.linkage import link_similar
+from echotrack.llm.linkage import SETS_SCHEMA, link_similar, set_frame
 from echotrack.llm.storage import saved
 
 # Documents assumed when entries are weighed against comparisons, and the cost of a comparison in entries.
@@ -77,10 +77,11 @@ def allocate(percent: int, band: int) -> tuple[int, int]:
     return best[1], best[2]
 
 
-def index_entries(found: np.ndarray, percent: int) -> np.ndarray:
-    """The index entries of one set of shingle hashes."""
+def index_entries(found: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The index entries of one set of shingle hashes, and whether each is for the set's own band."""
     out = []
-    for band in bands_of(len(found), percent):
+    bands = bands_of(len(found), percent)
+    for band in bands:
         exact, loose = allocate(percent, band)
         segments = exact + loose
         segment = (mixed(found, 1) % U64(segments)).astype(np.int64)
@@ -94,7 +95,9 @@ def index_entries(found: np.ndarray, percent: int) -> np.ndarray:
         if loose:  # the last segments, also without each one of their shingles
             part = segment >= exact
             out.append(mixed(subset[segment[part]] - values[part] + place[segment[part]] * U64(BASE)))
-    return np.unique(np.concatenate(out))
+        if band == bands[0]:
+            own = sum(map(len, out))
+    return np.concatenate(out), np.arange(sum(map(len, out))) < own
 
 
 def similar_documents(documents: DataFrame, words: int = 3, percent: int = 90, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -119,19 +122,20 @@ def similar_documents(documents: DataFrame, words: int = 3, percent: int = 90, i
     linkable = sets.where("n > 0 and id is not null")
     classes = saved(linkable.groupBy("n", "h1", "h2").agg(F.min("id").alias("node")), "set-classes")
 
-    entries = rows.where("id is not null").mapInPandas(_indexer(words, percent), "bucket long, h1 long")
-    shared = entries.groupBy("bucket").agg(F.min("h1").alias("low"), F.max("h1").alias("high")).where("low != high").select("bucket")
-    members = entries.join(saved(shared, "shared-entries"), "bucket").join(classes.select("h1", "node"), "h1").select("bucket", "node").distinct()
+    entries = rows.where("id is not null").mapInPandas(_indexer(words, percent), "bucket long, h1 long, own boolean")
+    shared = entries.groupBy("bucket").agg(F.min("h1").alias("low"), F.max("h1").alias("high"), F.max("own").alias("own"))
+    shared = saved(shared.where("low != high and own").select("bucket"), "shared-entries")
+    members = entries.join(shared, "bucket").join(classes.select("h1", "node"), "h1").groupBy("bucket", "node").agg(F.max("own").alias("own"))
     members = saved(members, "index-members")
 
     texts = rows.join(members.select(F.col("node").alias("id")).distinct(), "id", "left_semi")
 
     def list_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"node": batch["id"], "shingles": [s.view(np.int64) for s in shingle_sets(batch["text"], words)]})
+            yield set_frame(batch["id"], shingle_sets(batch["text"], words))
 
-    compared = saved(texts.mapInPandas(list_sets, "node long, shingles array<long>"), "compared-sets")
-    found = link_similar(members, lambda pairs: similar_pairs(pairs, compared, percent))
+    compared = saved(texts.mapInPandas(list_sets, SETS_SCHEMA), "compared-sets")
+    found = link_similar(members, compared, percent)
 
     named = classes.join(found, "node", "left").select("n", "h1", "h2", F.coalesce("component", "node").alias("component"))
     out = sets.join(named, ["n", "h1", "h2"], "left")
@@ -146,33 +150,26 @@ def set_hash(found: np.ndarray) -> tuple[int, int]:
 def _indexer(words: int, percent: int):
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            seen, buckets, sets, size = set(), [], [], 0
+            seen, entries, sets, size = set(), [], [], 0
             for found in shingle_sets(batch["text"], words):
                 key = set_hash(found)
                 if len(found) and key not in seen:  # copies in a batch give their entries once
                     seen.add(key)
-                    buckets.append(index_entries(found, percent))
-                    sets.append(np.full(len(buckets[-1]), key[0]))
-                    size += len(buckets[-1])
+                    entries.append(index_entries(found, percent))
+                    sets.append(np.full(len(entries[-1][0]), key[0]))
+                    size += len(sets[-1])
                     if size > 500_000:
-                        yield _entry_frame(buckets, sets)
-                        buckets, sets, size = [], [], 0
-            if buckets:
-                yield _entry_frame(buckets, sets)
+                        yield _entry_frame(entries, sets)
+                        entries, sets, size = [], [], 0
+            if entries:
+                yield _entry_frame(entries, sets)
 
     return index
 
 
-def _entry_frame(buckets: list[np.ndarray], sets: list[np.ndarray]) -> pd.DataFrame:
-    return pd.DataFrame({"bucket": np.concatenate(buckets).view(np.int64), "h1": np.concatenate(sets)})
-
-
-def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The (a, b) pairs whose (node, shingles) sets have a Jaccard similarity of at least ``percent`` hundredths."""
-    left, right = sets.toDF("a", "sa"), sets.toDF("b", "sb")
-    both: Column = F.size(F.array_intersect("sa", "sb"))
-    similar = 100 * both >= percent * (F.size("sa") + F.size("sb") - both)
-    return pairs.join(left, "a").join(right, "b").where(similar).select("a", "b").distinct()
+def _entry_frame(entries: list[tuple[np.ndarray, np.ndarray]], sets: list[np.ndarray]) -> pd.DataFrame:
+    buckets, own = (np.concatenate(x) for x in zip(*entries, strict=True))
+    return pd.DataFrame({"bucket": buckets.view(np.int64), "h1": np.concatenate(sets), "own": own})
 
 
 def keep_one(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Timestamps hold microseconds in 64 bits.
+MAX_EPOCH_MILLIS = (2**63 - 1) // 1000
 _NUMERIC_TYPES = "^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
@@ -36,9 +38,10 @@ def json_present(v: Column) -> Column:
 def json_digits_long(v: Column) -> Column:
     """A string of digits or a JSON integer, as a long; null otherwise."""
     s = F.try_variant_get(v, "$", "string")
-    return F.when(s.rlike("^[0-9]+$"), s.try_cast("bigint"))
+    return F.when(s.rlike(r"\A[0-9]+\z"), s.try_cast("bigint"))
 
 
 def epoch_millis_ts(v: Column) -> Column:
-    """Epoch milliseconds (digits or an integer) as a UTC timestamp."""
-    return F.timestamp_millis(json_digits_long(v))
+    """Epoch milliseconds (digits or an integer) as a UTC timestamp; null beyond what a timestamp holds."""
+    millis = json_digits_long(v)
+    return F.timestamp_millis(F.when(millis <= MAX_EPOCH_MILLIS, millis))

@@ -54,8 +54,9 @@ def expand_and_register(registry: VersionedTable, top: DataFrame, registered_at:
     added = second_degree_expansion(current, top).checkpoint()
     if not added.isEmpty():
         stamped = added.withColumn("registered_at", F.lit(registered_at).cast("timestamp"))
-        registry.write(current.unionByName(stamped))
+        # Published first: a run that fails in between adds and publishes the same words again.
         publish(added.select(F.col("word").alias("value")), sink_format, topic)
+        registry.write(current.unionByName(stamped))
     return added if not added.isEmpty() else spark.createDataFrame([], "word STRING, degree INT, parent STRING")
 
 

@@ -62,7 +62,7 @@ def duplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = tb.read_table(spark, data_dir, tb.POST_FEED)
     rows = feed.groupBy("topic").agg(F.count(F.lit(1)).alias("rows"))
     ids = feed.select("topic", "msg_id").distinct().groupBy("topic").agg(F.count(F.lit(1)).alias("distinct_ids"))
-    values = feed.select("topic", "value").distinct().groupBy("topic").agg(F.count(F.lit(1)).alias("distinct_values"))
+    values = feed.select("topic", F.sha2("value", 256).alias("digest")).distinct().groupBy("topic").agg(F.count(F.lit(1)).alias("distinct_values"))
     return rows.join(ids, "topic").join(values, "topic").select("topic", "rows", "distinct_ids", "distinct_values")
 
 
@@ -178,12 +178,12 @@ def live_capture(feed: DataFrame, box: tuple[float, float, float, float] = WORLD
 
 def publish(df: DataFrame, sink_format: str, target: str, options: dict | None = None) -> None:
     """Publish the ``value`` column as messages: to a topic with ``kafka``, or as
-    text lines to a folder for any file format."""
+    text lines added to a folder for any file format."""
     writer = df.select(F.col("value").cast("string").alias("value")).write.options(**(options or {}))
     if sink_format == "kafka":
         writer.format("kafka").option("topic", target).save()
     else:
-        writer.mode("overwrite").text(target)
+        writer.mode("append").text(target)
 
 
 def live_capture_job(spark: SparkSession, data_dir: str, box: tuple[float, float, float, float] = WORLD_BOX,

@@ -95,6 +95,9 @@ def place_top_terms(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame
     return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select("place", "word", "posts", "rank")
 
 
+DAY_MICROS = 24 * 3600 * 1_000_000
+
+
 def term_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per term and UTC hour of posting: matching posts, the same hour a day
     earlier, and their ratio, to flag terms that surge.
@@ -105,7 +108,7 @@ def term_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     m = clean_matches(spark, data_dir, "ts").where(F.col("ts").isNotNull())
     hourly = m.groupBy("word", TP.utc_hour("ts").alias("hour")).agg(F.count(F.lit(1)).alias("posts"))
     day_before = hourly.select(
-        "word", (F.col("hour") + F.expr("INTERVAL 1 DAY")).alias("hour"), F.col("posts").alias("previous")
+        "word", F.timestamp_micros(F.unix_micros("hour") + DAY_MICROS).alias("hour"), F.col("posts").alias("previous")
     )
     joined = hourly.join(day_before, ["word", "hour"], "left").withColumn("previous", F.coalesce("previous", F.lit(0)))
     ratio = F.when(F.col("previous") > 0, F.col("posts") / F.col("previous"))

@@ -1,8 +1,8 @@
 """Parsing the post feeds into typed columns.
 
 Both feeds carry one JSON message per row in ``value``. Each message is parsed
-once with ``from_json`` into VARIANT fields; malformed text lands in a
-corrupt-record column instead of failing the job, and every typed field is
+once with ``from_json`` into VARIANT fields; text that is not one JSON object is
+marked instead of failing the job, and every typed field is
 null when it is absent, null or of another JSON type.
 
 The parse sits inside a generator (``inline_outer`` of a one-element array).
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from echotrack.functions import jsonval as J
 from echotrack.functions import text as T
 
-MALFORMED = "_malformed"
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": MALFORMED, "mode": "PERMISSIVE"}
+_IS_OBJECT = "_is_object"
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
 # Top-level fields of a raw post that the jobs read.
 RAW_FIELDS = ("created_at", "id_str", "text", "timestamp_ms", "user", "place", "coordinates")
@@ -33,12 +33,15 @@ CLEAN_POST_FIELDS = ("text", "place", "time")
 
 def _parse(feed: DataFrame, schema: str) -> DataFrame:
     """All feed columns plus one VARIANT column per schema field, parsed once."""
-    parsed = F.from_json(F.col("value"), schema, _JSON_OPTIONS)
-    return feed.select("*", F.inline_outer(F.array(parsed)))
+    # Read as an array, a value counts only if it is exactly one object.
+    wrapped = F.concat(F.lit("["), F.col("value"), F.lit("]"))
+    parsed = F.from_json(wrapped, f"array<struct<{schema}>>", _JSON_OPTIONS)
+    marked = F.transform(parsed, lambda message: message.withField(_IS_OBJECT, F.lit(True)))
+    return feed.select("*", F.inline_outer(F.when(F.size(parsed) == 1, marked)))
 
 
 def _is_object() -> Column:
-    return F.col("value").isNotNull() & F.col(MALFORMED).isNull()
+    return F.coalesce(_IS_OBJECT, F.lit(False))
 
 
 def parse_raw(feed: DataFrame, fields: tuple[str, ...] = RAW_FIELDS) -> DataFrame:
@@ -51,7 +54,7 @@ def parse_raw(feed: DataFrame, fields: tuple[str, ...] = RAW_FIELDS) -> DataFram
     ``fields`` are parsed; columns that need another field are null, so a job
     parses no more of each message than it uses.
     """
-    schema = ", ".join(f"{f} VARIANT" for f in fields) + f", {MALFORMED} STRING"
+    schema = ", ".join(f"{f}: VARIANT" for f in fields)
     parsed = _parse(feed, schema)
 
     def p(name: str) -> Column:
@@ -93,7 +96,7 @@ def parse_clean(feed: DataFrame, fields: tuple[str, ...] = CLEAN_FIELDS) -> Data
     """Pre-cleaned messages to typed columns: is_object, text, place, hashtags,
     has_time and ts (the time field as epoch milliseconds). Only ``fields``
     are parsed; columns that need another field are null."""
-    schema = ", ".join(f"{f} VARIANT" for f in fields) + f", {MALFORMED} STRING"
+    schema = ", ".join(f"{f}: VARIANT" for f in fields)
     parsed = _parse(feed, schema)
 
     def p(name: str) -> Column:

@@ -23,18 +23,15 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input that has fewer partitions than the cluster has cores.
+# Session setting: partitions over which feeds are spread before parsing. Worth
+# setting where a feed is stored as fewer splits than there are cores.
+FEED_PARTITIONS_CONF = "spark.echotrack.feedPartitions"
 
-    A small table stored as one file is a single split, so parsing and
-    tokenizing it would run in one task. Such an input is redistributed
-    round-robin over all cores. A large input already has at least that
-    many splits and is returned unchanged, without a shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+
+def spread_feed(df: DataFrame) -> DataFrame:
+    """The feed dealt over as many partitions as the session asks for; unchanged where it asks for none."""
+    partitions = df.sparkSession.conf.get(FEED_PARTITIONS_CONF, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 # Tables whose rows carry the heavy per-row work (JSON parsing, tokenizing).
@@ -44,7 +41,7 @@ FEEDS = (POST_FEED, CLEAN_FEED, COUNT_WRITES)
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One stored table; Catalyst prunes columns and pushes filters into the scan.
 
-    Feeds are spread over all cores when stored as fewer splits than that.
+    Feeds are spread over partitions where the session asks for it.
     """
     df = spark.read.parquet(table_path(data_dir, name))
-    return spread_small_input(df) if name in FEEDS else df
+    return spread_feed(df) if name in FEEDS else df

@@ -31,13 +31,9 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
-def stamp(spark: SparkSession, path: str) -> tuple | None:
-    """(modification time, length) of a file or folder, or None if absent."""
+def is_file(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    st = fs.getFileStatus(p)
-    return (int(st.getModificationTime()), int(st.getLen()))
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
 def write_small_text(spark: SparkSession, path: str, text: str) -> None:

@@ -104,3 +104,19 @@ def test_archive_files_listed_twice_count_twice(spark, tmp_path):
     got = ingest.read_archive_files(spark, [str(f), str(tmp_path / "a.txt"), str(f)])
     assert got.count() == 6
     assert sorted({r.list_pos for r in got.collect()}) == [1, 2, 3]
+
+
+def test_only_one_whole_json_object_is_a_post(spark):
+    bad = ["", "  ", '{"text":"a"} x', '{"text":"a"} {"text":"b"}', "{'text':'a'}", "5", "[]", '["a"]', "null", None, '{"text":']
+    good = ['{"text":"a"}', ' {"text":"a"} ', "{}"]
+    rows = [(i, v) for i, v in enumerate(bad + good)]
+    parsed = FD.parse_raw(spark.createDataFrame(rows, "msg_id BIGINT, value STRING"))
+    assert {r.msg_id for r in parsed.where("is_object").collect()} == set(range(len(bad), len(rows)))
+    assert parsed.count() == len(rows)
+
+
+def test_times_beyond_a_timestamp_are_null(spark):
+    values = ["99999999999999999", "12\\n", "1772452800000"]
+    rows = [(i, '{"timestamp_ms":"%s"}' % v) for i, v in enumerate(values)]
+    parsed = FD.parse_raw(spark.createDataFrame(rows, "msg_id BIGINT, value STRING"))
+    assert [r.ts is not None for r in parsed.orderBy("msg_id").collect()] == [False, False, True]

@@ -146,10 +146,25 @@ def test_unplaced_posts_counted_on_request(spark):
     assert places[("na", "na")] == 2
 
 
-def test_kafka_source_caps_each_trigger():
-    src = SJ.kafka_source("broker:9092", "posts", "raw")
-    assert src.max_per_trigger == 1000 and src.options["subscribe"] == "posts"
-    assert SJ.kafka_source("broker:9092", "clean", "clean").max_per_trigger == 500
+def test_kafka_source_has_a_cap_only_on_request():
+    assert SJ.kafka_source("broker:9092", "posts", "raw").max_per_trigger is None
+    assert SJ.kafka_source("broker:9092", "posts", "raw", max_rate=500).max_per_trigger == 1000
+    assert SJ.kafka_source("broker:9092", "clean", "clean", max_rate=100).max_per_trigger == 500
+
+
+def test_tables_stream_alike_as_file_and_folder(spark):
+    folder = tempfile.mkdtemp(prefix="echotrack-tables-")
+    rows = spark.createDataFrame(clean_rows(0), SCHEMAS["clean_feed"])
+    rows.repartition(3).write.parquet(folder + "/many.parquet")
+    rows.coalesce(1).write.parquet(folder + "/parts")
+    part = next(n for n in os.listdir(folder + "/parts") if n.startswith("part-"))
+    os.link(f"{folder}/parts/{part}", folder + "/one.parquet")
+    for table in ("many", "one"):
+        out = f"{folder}/{table}-read"
+        stream = SJ.table_source(folder, table, SCHEMAS["clean_feed"], max_files=1).read(spark)
+        query = stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", out + "-log")
+        query.trigger(availableNow=True).start().awaitTermination()
+        assert spark.read.parquet(out).count() == len(TEXTS)
 
 
 def test_topic_archive_resumes(spark):

@@ -67,7 +67,8 @@ def read_archives(manifest: DataFrame) -> DataFrame:
 
     A revisit has no payload; its digest and size are those in its headers.
     """
-    return manifest.select("path").repartition("path").mapInPandas(_read_files, READ_SCHEMA)
+    # One task per file: a manifest is tiny, so Spark would read all files in one.
+    return manifest.select("path").repartition(max(1, manifest.count())).mapInPandas(_read_files, READ_SCHEMA)
 
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:

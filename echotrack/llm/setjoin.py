@@ -7,12 +7,18 @@ must then hold the same subset. Each document is indexed by the subset in each
 of its segments, and documents that share an entry are compared exactly.
 
 How many segments are needed depends on the size of the sets. Sizes are dealt
-into bands; a set is indexed for its own band and for the next smaller one, in
-which its smaller partners look. Where exact segments would hold too few
-shingles to tell documents apart, as for small sets and low thresholds, a part
-of them is joined to larger segments that may differ by one shingle. These are
-indexed with all subsets that lack one shingle, and each makes up for two
-exact segments. ``allocate`` picks the cheapest mix for every band.
+into bands; a set is indexed for its own band, and also for the next smaller
+one if smaller partners may look there. Short sets have too few shingles for
+many segments. For them some segments may differ by one shingle: these are
+indexed with all subsets that lack one shingle, and each makes up for two exact
+segments. ``allocate`` picks the cheapest mix for every band.
+
+There are more exact segments than needed, and a set is indexed only by its
+largest subsets, as they are shared by chance least. Two similar sets with at
+most d differences agree in all but d segments, so one of the d + 1 largest
+subsets of either set is also in the other. The set whose last indexed subset
+is the larger one finds the other there. Empty subsets are never indexed: a set
+that would need them is indexed by each of its shingles besides.
 
 Documents with equal sets are one class and are compared once. Shingles are
 hashed to 64 bits, sets to 128.
@@ -32,45 +38,57 @@ from echotrack.llm.fingerprints import BASE, U64, mixed, shingle_sets
 from echotrack.llm.linkage import SETS_SCHEMA, link_similar, set_frame
 from echotrack.llm.storage import saved
 
-# Documents assumed when entries are weighed against comparisons, and the cost of a comparison in entries.
+# Documents assumed when entries are weighed against comparisons, the cost of a comparison in entries,
+# and the chance that an unrelated document holds a given shingle.
 PLANNED_DOCUMENTS = 1e9
 COMPARISON_COST = 20.0
+SHARED_BY_CHANCE = 1e-4
+# A band spans so many steps from a size to that of its largest partner.
+BAND_STEPS = 4
 
 
 @lru_cache(maxsize=None)
 def band_limits(percent: int, band: int) -> tuple[int, int]:
     """Smallest and largest set size of a band; a partner of a set is in its band or a neighbouring one."""
-    low = 1
-    for _ in range(band):
-        low = low * 100 // percent + 1
-    return low, low * 100 // percent
+    low = band_limits(percent, band - 1)[1] + 1 if band else 1
+    high = low
+    for _ in range(BAND_STEPS):
+        high = high * 100 // percent
+    return low, high
 
 
 def bands_of(size: int, percent: int) -> list[int]:
-    """The band of a set and, unless it is the first, the one below."""
+    """The band of a set and, if its smallest partner is in the band below, that one."""
     band = 0
     while band_limits(percent, band)[1] < size:
         band += 1
-    return [band, band - 1] if band else [band]
+    return [band, band - 1] if band and 100 * band_limits(percent, band - 1)[1] >= percent * size else [band]
+
+
+def differences(size: int, partner: int, percent: int) -> int:
+    """The most elements that are in only one of two similar sets of these sizes."""
+    return (100 - percent) * (size + partner) // (100 + percent)
 
 
 @lru_cache(maxsize=None)
 def allocate(percent: int, band: int) -> tuple[int, int]:
     """(exact, loose): the numbers of segments of each kind that cost least in a band.
 
-    With d the most differences of two similar sets, exact + 2 * loose > d
-    guarantees a segment in which they agree. More entries per set cost
-    directly; small subsets cost by the comparisons of unrelated sets.
+    With d the most differences of two similar sets, d + 1 - 2 * loose exact
+    segments are needed; a third more and four are added to choose from. More
+    entries per set cost directly; small subsets cost by the comparisons of
+    unrelated sets.
     """
     low, high = band_limits(percent, band)
-    largest = high * 100 // percent
-    differences = (100 - percent) * (high + largest) // (100 + percent)
+    most = differences(high, high * 100 // percent, percent)
     best = None
-    for loose in range(differences // 2 + 2):
-        exact = max(0, differences + 1 - 2 * loose)
+    for loose in range(most // 2 + 2):
+        needed = max(0, most + 1 - 2 * loose)
+        exact = needed + needed // 3 + 4 if needed else 0
         share = low / (exact + loose)
-        entries = exact + loose * (1 + share)
-        chance = exact * 10.0 ** -(2 * share) + loose * share**2 * 10.0 ** -(2 * max(share - 1, 0))
+        entries = needed + loose * (1 + share)
+        largest = share + share**0.5  # the chosen subsets are larger than most by about the spread of their sizes
+        chance = needed * SHARED_BY_CHANCE**largest + loose * share**2 * SHARED_BY_CHANCE ** max(share - 1, 0)
         cost = entries + COMPARISON_COST * PLANNED_DOCUMENTS * chance
         if best is None or cost < best[0]:
             best = cost, exact, loose
@@ -79,25 +97,34 @@ def allocate(percent: int, band: int) -> tuple[int, int]:
 
 def index_entries(found: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """The index entries of one set of shingle hashes, and whether each is for the set's own band."""
-    out = []
-    bands = bands_of(len(found), percent)
-    for band in bands:
-        exact, loose = allocate(percent, band)
-        segments = exact + loose
-        segment = (mixed(found, 1) % U64(segments)).astype(np.int64)
-        order = np.argsort(segment, kind="stable")
-        values, segment = mixed(found, 2)[order], segment[order]
-        sums = np.concatenate((np.zeros(1, U64), np.cumsum(values, dtype=U64)))
-        bounds = np.searchsorted(segment, np.arange(segments + 1))
-        subset = sums[bounds[1:]] - sums[bounds[:-1]]
-        place = np.arange(segments, dtype=U64) + U64(band << 32)
-        out.append(mixed(subset + place * U64(BASE)))
-        if loose:  # the last segments, also without each one of their shingles
-            part = segment >= exact
-            out.append(mixed(subset[segment[part]] - values[part] + place[segment[part]] * U64(BASE)))
-        if band == bands[0]:
-            own = sum(map(len, out))
-    return np.concatenate(out), np.arange(sum(map(len, out))) < own
+    own, *below = (_band_entries(found, percent, band) for band in bands_of(len(found), percent))
+    entries = np.concatenate([own, *below])
+    return entries, np.arange(len(entries)) < len(own)
+
+
+def _band_entries(found: np.ndarray, percent: int, band: int) -> np.ndarray:
+    exact, loose = allocate(percent, band)
+    segments = exact + loose
+    high = band_limits(percent, band)[1]
+    largest_partner = len(found) * 100 // percent if len(found) <= high else high
+    needed = max(0, differences(len(found), largest_partner, percent) + 1 - 2 * loose)
+    segment = (mixed(found, 1) % U64(segments)).astype(np.int64)
+    order = np.argsort(segment, kind="stable")
+    values, segment = mixed(found, 2)[order], segment[order]
+    sums = np.concatenate((np.zeros(1, U64), np.cumsum(values, dtype=U64)))
+    bounds = np.searchsorted(segment, np.arange(segments + 1))
+    sizes = np.diff(bounds)
+    subset = sums[bounds[1:]] - sums[bounds[:-1]] + (np.arange(segments, dtype=U64) + U64(band << 32)) * U64(BASE)
+    entry = mixed(subset)
+    chosen = np.lexsort((entry[:exact], -sizes[:exact]))[:needed]
+    chosen = chosen[sizes[chosen] > 0]
+    out = [entry[chosen]]
+    if loose:  # the last segments, also without each one of their shingles
+        part = (segment >= exact) & (sizes[segment] > 1)
+        out += [entry[exact:][sizes[exact:] > 0], mixed(subset[segment[part]] - values[part])]
+    if len(chosen) < needed or (sizes[exact:] < 2).any():
+        out.append(mixed(found + U64(band * BASE % 2**64), 5))
+    return np.concatenate(out)
 
 
 def similar_documents(documents: DataFrame, words: int = 3, percent: int = 90, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -52,10 +52,14 @@ def fit(labelled: DataFrame, max_documents: int = 20_000, max_chars: int = 20_00
     """
     usable = labelled.where(F.col(label_col).isNotNull() & (F.length(text_col) <= max_chars))
     share = int(min(1.0, max_documents / max(1, usable.count())) * 1_000_000)
-    drawn = usable.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < share).limit(2 * max_documents)
-    sample = drawn.select(F.col(text_col).alias("text"), (F.col(label_col) > 0).alias("toxic")).toPandas()
-    labels = sample["toxic"].to_numpy(bool)
-    texts = [hashes for hashes, _, _ in _documents(sample["text"])]
+    drawn = usable.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < share)
+    rows = drawn.select(F.col(text_col).alias("text"), (F.col(label_col) > 0).alias("toxic"))
+    sample = rows.mapInPandas(_hashed, "words array<long>, toxic boolean").limit(2 * max_documents).toArrow()
+    labels = np.array(sample["toxic"].to_pylist(), bool)
+    texts = []
+    for part in sample["words"].chunks:
+        hashes, bounds = part.values.to_numpy().view(np.uint64), part.offsets.to_numpy()
+        texts += [hashes[i:j] for i, j in zip(bounds[:-1], bounds[1:], strict=True)]
     lexicon = _lexicon(texts, labels)
     chains, tags, owners = [], [], []
     for i, hashes in enumerate(texts):
@@ -89,6 +93,12 @@ def score(documents: DataFrame, model: Model, text_col: str = "text") -> DataFra
     return result.withColumn("score", F.col("_scored.score")).withColumn("toxic_spans", F.col("_scored.toxic_spans")).drop("_scored")
 
 
+def _hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        words = [hashes.view(np.int64) for hashes, _, _ in _documents(batch["text"])]
+        yield pd.DataFrame({"words": words, "toxic": batch["toxic"].to_numpy(bool)})
+
+
 def _documents(texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray, bytes]]:
     """Word hashes, their (start, end) bytes and the encoded text of every document."""
     for group in grouped(texts):

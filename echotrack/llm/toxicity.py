@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from echotrack.llm.fingerprints import IS_PUNCTUATION, grouped, words_of
+from echotrack.llm.storage import saved
 
 GAP = 8
 EDGE = 2  # words outside the lexicon kept at either end of a chain
@@ -54,23 +55,27 @@ def fit(labelled: DataFrame, max_documents: int = 20_000, max_chars: int = 20_00
     share = int(min(1.0, max_documents / max(1, usable.count())) * 1_000_000)
     drawn = usable.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < share)
     rows = drawn.select(F.col(text_col).alias("text"), (F.col(label_col) > 0).alias("toxic"))
-    sample = rows.mapInPandas(_hashed, "words array<long>, toxic boolean").limit(2 * max_documents).toArrow()
-    labels = np.array(sample["toxic"].to_pylist(), bool)
-    texts = []
-    for part in sample["words"].chunks:
-        hashes, bounds = part.values.to_numpy().view(np.uint64), part.offsets.to_numpy()
-        texts += [hashes[i:j] for i, j in zip(bounds[:-1], bounds[1:], strict=True)]
-    lexicon = _lexicon(texts, labels)
+    sample = saved(rows.mapInPandas(_hashed, "words array<long>, toxic boolean"), "toxicity-sample")
+    lexicon = _lexicon(sample)
+
+    def found_chains(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [[ids.tolist() for ids, _ in _chains(words.view(np.uint64), lexicon)] for words in batch["words"]]
+            yield pd.DataFrame({"chains": found, "toxic": batch["toxic"]})
+
+    # only the chains leave the tasks, a small part of the words
+    documents = sample.mapInPandas(found_chains, "chains array<array<int>>, toxic boolean").toArrow()
+    labels = np.array(documents["toxic"].to_pylist(), bool)
     chains, tags, owners = [], [], []
-    for i, hashes in enumerate(texts):
-        for ids, _ in _chains(hashes, lexicon):
+    for i, found in enumerate(documents["chains"].to_pylist()):
+        for ids in map(np.array, found):
             chains.append(ids)
             tags.append((ids > 0) & labels[i])
             owners.append(i)
     model = Model(lexicon, np.zeros(len(lexicon) + 1), np.zeros((2, 2)), np.zeros(3))
     if chains:
         _fit_field(model, chains, tags)
-    features = _features(model, chains, np.array(owners, int), len(texts))
+    features = _features(model, chains, np.array(owners, int), len(labels))
     model.weights = _fit_logistic(features, labels)
     return model
 
@@ -108,22 +113,17 @@ def _documents(texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray, bytes
             yield words.hashes[part], np.stack([words.starts[part], words.ends[part]], axis=1) - words.offsets[i], text
 
 
-def _lexicon(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+def _lexicon(sample: DataFrame) -> np.ndarray:
     """Words whose share among toxic documents is far above that among clean ones."""
-    n1, n0 = labels.sum(), (~labels).sum()
-    if not n1 or not n0:
+    toxic, clean = sample.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    if not toxic or not clean:
         return np.zeros(0, np.uint64)
-
-    def counts(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return np.unique(np.concatenate([np.unique(texts[i]) for i in np.flatnonzero(wanted)]), return_counts=True)
-
-    words, c1 = counts(labels)
-    clean, found = counts(~labels)
-    at = np.minimum(np.searchsorted(clean, words), max(len(clean) - 1, 0))
-    c0 = np.where(clean[at] == words, found[at], 0) if len(clean) else np.zeros(len(words))
-    p1, p0, p = c1 / n1, (c0 + 0.5) / n0, (c1 + c0) / (n1 + n0)
-    z = (c1 / n1 - c0 / n0) / np.sqrt(p * (1 - p) * (1 / n1 + 1 / n0) + 1e-12)
-    return words[(p1 >= MIN_ODDS * p0) & (z >= MIN_Z) & (c1 >= 3)]
+    words = sample.select("toxic", F.explode(F.array_distinct("words")).alias("word"))
+    counts = words.groupBy("word").agg(F.count_if("toxic").alias("c1"), F.count_if(~F.col("toxic")).alias("c0"))
+    p1, p0, p = F.col("c1") / toxic, F.col("c0") / clean, (F.col("c1") + F.col("c0")) / (toxic + clean)
+    z = (p1 - p0) / F.sqrt(p * (1 - p) * (1 / toxic + 1 / clean) + 1e-12)
+    telling = counts.where((p1 >= MIN_ODDS * (F.col("c0") + 0.5) / clean) & (z >= MIN_Z) & (F.col("c1") >= 3))
+    return np.sort(telling.select("word").toArrow()["word"].to_numpy().view(np.uint64))
 
 
 def _chains(hashes: np.ndarray, lexicon: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:

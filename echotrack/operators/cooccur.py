@@ -31,13 +31,13 @@ def neighbour_pairs(matches: DataFrame, stop: DataFrame | None, text_col: str =
     return pairs
 
 
-def hashtag_pairs(matches: DataFrame, text_col: str = "text", lower: bool = True) -> DataFrame:
+def hashtag_pairs(matches: DataFrame, text_col: str = "text", lower: bool = True, extra_cols: tuple[str, ...] = ()) -> DataFrame:
     """(word, tag) per hashtag occurrence in the matched post, repeats counted.
 
     A text with a bare '#' gives no tags.
     """
     t = F.lower(F.col(text_col)) if lower else F.col(text_col)
-    pairs = matches.select("word", F.explode_outer(T.strict_hashtags(t)).alias("tag"))
+    pairs = matches.select(*extra_cols, "word", F.explode_outer(T.strict_hashtags(t)).alias("tag"))
     return pairs.where(F.col("tag").isNotNull())
 
 

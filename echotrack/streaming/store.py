@@ -12,7 +12,8 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from echotrack.operators import totals as TO
 
 _VERSION = re.compile(r"^v(\d{8})$")
 
@@ -94,6 +95,10 @@ class VersionedTable:
             return None if schema is None else self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(f"{self.path}/v{v:08d}")
 
+    def version(self, number: int, schema: str) -> DataFrame:
+        """One version of the table; 0 is the empty table before the first."""
+        return self.spark.read.parquet(f"{self.path}/v{number:08d}") if number else self.spark.createDataFrame([], schema)
+
     def write(self, df: DataFrame) -> int:
         """Write ``df`` as the next version and return its number."""
         v = (self.latest() or 0) + 1
@@ -117,6 +122,10 @@ class DeltaStore:
         """Replace the folder of one batch; other batches are untouched."""
         df.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
+    def batch(self, batch_id: int, schema: str) -> DataFrame:
+        """The rows of one batch."""
+        return self.spark.read.schema(schema).parquet(f"{self.path}/batch_id={batch_id}")
+
     def deltas(self, schema: str) -> DataFrame:
         if not exists(self.spark, self.path) or not any(n.startswith("batch_id=") for n in list_children(self.spark, self.path)):
             return self.spark.createDataFrame([], schema + ", batch_id BIGINT")
@@ -124,21 +133,15 @@ class DeltaStore:
 
 
 class TotalsSnapshot:
-    """Compacted totals of a delta log, upserted with new batches.
+    """Compacted totals of a log of count writes, upserted with new writes.
 
-    Version ``v<N>`` holds ``batches`` (the (run_id, batch_id) pairs folded
-    in so far) and ``totals`` (target, word, key, count, last_write); the
-    version counts once its totals are complete. Compacting folds only the
-    batches a snapshot does not cover yet and adds them to its totals, so a
-    batch compacted twice, or replayed after compaction, counts once. Deltas
-    already covered stay in the log untouched and are skipped on read.
-
-    A batch is the unit of compaction: compact a batch once all of its rows
-    are written, as the streaming jobs do by writing each batch at once.
+    Version ``v<N>`` holds ``writes``, the log with one row per batch and key,
+    and ``totals`` (target, word, key, count, last_write), one row per key;
+    the version counts once its totals are complete. Writes are compared by
+    their full key, so it does not matter how they are dealt over compactions,
+    or whether a write comes again later, even with a larger count.
     """
 
-    BATCH_COLS = ["run_id", "batch_id"]
-
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -146,48 +149,23 @@ class TotalsSnapshot:
     def latest(self) -> int | None:
         return _newest_complete(self.spark, self.path, "totals/_SUCCESS")
 
-    def _part(self, version: int, part: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/v{version:08d}/{part}")
-
-    def pending(self, writes: DataFrame) -> DataFrame:
-        """Delta rows of batches the latest snapshot does not cover."""
+    def _with_stored(self, writes: DataFrame) -> DataFrame:
         v = self.latest()
-        if v is None:
-            return writes
-        return writes.join(self._part(v, "batches"), self.BATCH_COLS, "left_anti")
+        writes = writes.select(*TO.BATCH_KEY, "delta", "batch_ts")
+        return writes if v is None else writes.unionByName(self.spark.read.parquet(f"{self.path}/v{v:08d}/writes"))
 
     def compact(self, writes: DataFrame) -> int:
-        """Fold pending batches of ``writes`` into a new snapshot version."""
-        from echotrack.operators import totals as TO
-
-        v = self.latest()
-        fresh = self.pending(writes)
-        batches = fresh.select(*self.BATCH_COLS).distinct()
-        delta_totals = TO.totals(fresh)
-        if v is not None:
-            batches = batches.unionByName(self._part(v, "batches"))
-            delta_totals = delta_totals.unionByName(self._part(v, "totals"))
-        merged = delta_totals.groupBy(*TO.TOTAL_KEY).agg(
-            F.sum("count").alias("count"), F.max("last_write").alias("last_write")
-        )
-        nxt = (v or 0) + 1
-        batches.write.mode("overwrite").parquet(f"{self.path}/v{nxt:08d}/batches")
-        merged.write.mode("overwrite").parquet(f"{self.path}/v{nxt:08d}/totals")
-        return nxt
+        """Fold ``writes`` and the latest version into a new one."""
+        path = f"{self.path}/v{(self.latest() or 0) + 1:08d}"
+        TO.fold_batches(self._with_stored(writes)).write.mode("overwrite").parquet(path + "/writes")
+        TO.totals(self.spark.read.parquet(path + "/writes")).write.mode("overwrite").parquet(path + "/totals")
+        return self.latest()
 
     def totals(self, writes: DataFrame | None = None) -> DataFrame:
-        """Current totals: the latest snapshot plus any pending batches of ``writes``."""
-        from echotrack.operators import totals as TO
-
+        """Current totals, with those of ``writes`` that are not compacted yet."""
+        if writes is not None:
+            return TO.totals(self._with_stored(writes))
         v = self.latest()
-        base = None if v is None else self._part(v, "totals")
-        if writes is None:
-            if base is None:
-                return self.spark.createDataFrame([], "target STRING, word STRING, key STRING, count BIGINT, last_write TIMESTAMP")
-            return base
-        fresh = TO.totals(self.pending(writes))
-        if base is None:
-            return fresh
-        return fresh.unionByName(base).groupBy(*TO.TOTAL_KEY).agg(
-            F.sum("count").alias("count"), F.max("last_write").alias("last_write")
-        )
+        if v is None:
+            return self.spark.createDataFrame([], "target STRING, word STRING, key STRING, count BIGINT, last_write TIMESTAMP")
+        return self.spark.read.parquet(f"{self.path}/v{v:08d}/totals")

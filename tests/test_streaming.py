@@ -63,14 +63,14 @@ def test_clean_stream_equals_batch_with_restart(spark):
     src, layout, tracked, requests = deployment(spark, "clean_feed", [clean_rows(0)[:3], clean_rows(0)[3:]])
     source = SJ.Source("parquet", src, schema=SCHEMAS["clean_feed"], max_per_trigger=1)
     SJ.start_counting(spark, source, layout, "clean", stop, trigger={"availableNow": True}).awaitTermination()
-    first = as_map(SJ.stamped_running_totals(spark, layout, "word_edges", "neighbour"), "neighbour")
+    first = as_map(SJ.running_totals(spark, layout, "word_edges", "neighbour"), "neighbour")
     # restart on the same checkpoint with nothing new: totals unchanged
     SJ.start_counting(spark, source, layout, "clean", stop, trigger={"availableNow": True}).awaitTermination()
-    assert as_map(SJ.stamped_running_totals(spark, layout, "word_edges", "neighbour"), "neighbour") == first
+    assert as_map(SJ.running_totals(spark, layout, "word_edges", "neighbour"), "neighbour") == first
     # more posts arrive; the restarted job counts only them
     spark.createDataFrame(clean_rows(100), SCHEMAS["clean_feed"]).coalesce(1).write.mode("append").parquet(src)
     SJ.start_counting(spark, source, layout, "clean", stop, trigger={"availableNow": True}).awaitTermination()
-    got = as_map(SJ.stamped_running_totals(spark, layout, "word_edges", "neighbour"), "neighbour")
+    got = as_map(SJ.running_totals(spark, layout, "word_edges", "neighbour"), "neighbour")
     expected = as_map(batch_word_totals(spark, spark.read.parquet(src), tracked, requests, stop), "neighbour")
     assert got == expected
     assert ("hail", "hail") in got and ("Storm", "storm") in got
@@ -129,7 +129,7 @@ def test_backfill_completes_the_stream(spark):
     fresh = new_terms(tracked, requests)
     SJ.merge_backfill(spark, layout, backfill_counts(FD.clean_posts(posts), fresh, stop), 0)
     SJ.merge_backfill(spark, layout, backfill_counts(FD.clean_posts(posts), fresh, stop), 0)
-    got = as_map(SJ.word_totals_with_backfill(spark, layout), "neighbour")
+    got = as_map(SJ.running_totals(spark, layout, "word_edges", "neighbour"), "neighbour")
     every = M.match_terms(FD.clean_posts(posts).select("text"), fresh.select("word"))
     full = as_map(C.count_pairs(C.neighbour_pairs(every, stop), "word", "neighbour"), "neighbour")
     assert {k: v for k, v in got.items() if k[0] in ("hail", "wind")} == full
@@ -193,3 +193,35 @@ def test_replayed_batch_uses_its_recorded_registry(spark):
     replay = {r.word for r in SJ._registry_for_batch(spark, layout, 0).collect()}
     later = {r.word for r in SJ._registry_for_batch(spark, layout, 1).collect()}
     assert first == replay == {"rain"} and later == {"rain", "wind"}
+
+
+def test_term_registered_between_batches_gets_every_post_since_its_request(spark):
+    src, layout, tracked, requests = deployment(spark, "clean_feed", [clean_rows(0)])
+    source = SJ.Source("parquet", src, schema=SCHEMAS["clean_feed"])
+    SJ.start_counting(spark, source, layout, "clean", trigger={"availableNow": True}).awaitTermination()
+    # asked for before the third post arrived, but registered after all of them were counted
+    late = spark.createDataFrame([(3, T0 + dt.timedelta(minutes=15), "form", "snow wind")], SCHEMAS["term_requests"])
+    registry = layout.registry(spark)
+    current = registry.read().withColumn("query_id", F.lit(None).cast("string"))
+    registry.write(TR.merge_requests(current, late))
+    spark.createDataFrame(clean_rows(100), SCHEMAS["clean_feed"]).coalesce(1).write.mode("append").parquet(src)
+    SJ.start_counting(spark, source, layout, "clean", trigger={"availableNow": True}).awaitTermination()
+    SJ.count_late_terms(spark, layout, "clean")
+    got = as_map(SJ.running_totals(spark, layout, "word_edges", "neighbour"), "neighbour")
+    expected = as_map(batch_word_totals(spark, spark.read.parquet(src), tracked, requests.union(late), None), "neighbour")
+    assert got == expected and ("snow", "hail") in got
+
+
+def test_stored_counts_serve_the_count_log_jobs_and_restart_after_a_reset(spark):
+    from echotrack.plans import stored
+
+    src, layout, _, _ = deployment(spark, "post_feed", [raw_rows(0)])
+    source = SJ.Source("parquet", src, schema=SCHEMAS["post_feed"])
+    SJ.start_counting(spark, source, layout, "raw", trigger={"availableNow": True}).awaitTermination()
+    top = stored.ranked_top(SJ.stored_writes(spark, layout), "places")
+    assert {(r.word, r.key): r["count"] for r in top.collect()}[("rain", "so, br")] == 4
+    layout = layout.reset(spark, "2026-03-02 12:50:00 UTC")
+    assert SJ.stored_writes(spark, layout).isEmpty()
+    SJ.start_counting(spark, source, SJ.Layout.current(spark, layout.root), "raw", trigger={"availableNow": True}).awaitTermination()
+    places = as_map(SJ.running_totals(spark, layout, "places", "place"), "place")
+    assert places[("rain", "so, br")] == 2  # posts at 12:50 and 13:00

@@ -105,3 +105,12 @@ def test_snapshot_upserts_and_skips_compacted_batches(spark, tmp_path):
     replayed = writes(spark, rows + rows[:3])
     assert {(r.target, r.key): (r["count"], r.last_write) for r in snap.totals(replayed).collect()} == expected
     assert {(r.target, r.key): (r["count"], r.last_write) for r in snap.totals().collect()} == expected
+
+
+def test_snapshot_takes_split_batches_and_larger_replays(spark, tmp_path):
+    from echotrack.streaming.store import TotalsSnapshot
+
+    snap = TotalsSnapshot(spark, str(tmp_path / "snap"))
+    snap.compact(writes(spark, [("r", 0, at(0), "places", "rain", "oslo", 1)]))
+    snap.compact(writes(spark, [("r", 0, at(0), "word_edges", "rain", "wind", 2), ("r", 0, at(0), "places", "rain", "oslo", 3)]))
+    assert {(r.target, r["count"]) for r in snap.totals().collect()} == {("places", 3), ("word_edges", 2)}

@@ -464,3 +464,59 @@ m AS (SELECT DISTINCT p.rid, t.word FROM tok p JOIN term_tok t USING (tok)),
 c AS (SELECT up.user_id, m.word, count(*)::BIGINT AS posts FROM m JOIN up USING (rid) GROUP BY ALL),
 r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY posts DESC, word ASC)::INTEGER AS rank FROM c)
 SELECT user_id, word, posts, rank FROM r WHERE rank <= 5"""
+
+# Totals that the raw post stream stores, by target.
+_STORED_TOTALS = f"""
+tags AS (
+  SELECT rid, unnest(CASE WHEN regexp_matches(lower(text), {BARE_HASH}) THEN []::VARCHAR[]
+                          ELSE regexp_extract_all(lower(text), {HASHTAG}, 1) END) AS tag FROM rp
+),
+stored AS (
+  SELECT 'places' AS target, c.word, p.place AS key, p.received_at FROM counted c JOIN rp p USING (rid)
+  UNION ALL
+  SELECT 'hashtag_edges', c.word, t.tag, p.received_at FROM counted c JOIN rp p USING (rid) JOIN tags t USING (rid)
+)"""
+
+LIVE_DASHBOARD_JOB_SQL = with_ctes(RAW_POSTS, _STREAM_REGISTRY, _STREAM_RAW_MATCHES, _STORED_TOTALS) + """
+SELECT word, CASE target WHEN 'places' THEN 'places' ELSE 'connections' END AS series,
+       row_number() OVER (PARTITION BY target, word ORDER BY count(*) DESC, key DESC)::INTEGER AS rank, key AS name, count(*)::BIGINT AS y
+FROM stored GROUP BY target, word, key QUALIFY rank <= 10"""
+
+DEPLOYMENT_RESET_JOB_SQL = with_ctes(RAW_POSTS, _STREAM_REGISTRY, _STREAM_RAW_MATCHES, _STORED_TOTALS) + """
+SELECT target, word, key, count(*)::BIGINT AS count FROM stored WHERE received_at >= TIMESTAMP '2026-03-05' GROUP BY ALL"""
+
+BACKFILL_MERGE_TOTALS_SQL = with_ctes(CLEAN_POSTS, _STREAM_REGISTRY, STOP, CLEAN_NEIGHBOURS) + f""",
+post_tok AS (SELECT DISTINCT msg_id, unnest(regexp_extract_all(lower(text), {TOKEN})) AS tok FROM cp),
+counted AS (
+  SELECT DISTINCT msg_id, word FROM post_tok JOIN reg_tok USING (tok) JOIN cp USING (msg_id) JOIN reg USING (word)
+  WHERE received_at >= registered_at OR word NOT IN (SELECT word FROM tracked_terms WHERE word IS NOT NULL)
+)
+SELECT word, neighbour, count(*)::BIGINT AS count FROM counted JOIN nbs USING (msg_id) GROUP BY ALL"""
+
+
+def _top_neighbours(name: str, terms: str) -> str:
+    return f"""
+{name}_tok AS (SELECT DISTINCT word, unnest(regexp_extract_all(lower(word), {TOKEN})) AS tok FROM {terms}),
+{name} AS (
+  SELECT word, neighbour, count(*)::BIGINT AS n, row_number() OVER (PARTITION BY word ORDER BY count(*) DESC, neighbour DESC)::INTEGER AS rank
+  FROM (SELECT DISTINCT msg_id, word FROM post_tok JOIN {name}_tok USING (tok)) JOIN nbs USING (msg_id)
+  GROUP BY word, neighbour QUALIFY rank <= 10
+)"""
+
+
+WORD_NETWORK_JOB_SQL = with_ctes(CLEAN_POSTS, STOP, CLEAN_NEIGHBOURS) + f""",
+post_tok AS (SELECT DISTINCT msg_id, unnest(regexp_extract_all(lower(text), {TOKEN})) AS tok FROM cp),
+timed AS (SELECT *, row_number() OVER (PARTITION BY word ORDER BY registered_at, query_id) AS place FROM tracked_terms WHERE word IS NOT NULL),
+users AS (SELECT word FROM timed WHERE place = 1 AND degree = 1),{_top_neighbours("near", "users")},
+found AS (SELECT DISTINCT neighbour AS word FROM near),{_top_neighbours("far", "found")}
+SELECT a.word, a.neighbour, a.n AS neighbour_count, a.rank AS neighbour_rank, b.neighbour AS second, b.n AS second_count, b.rank AS second_rank
+FROM near a LEFT JOIN far b ON b.word = a.neighbour"""
+
+DEDUPLICATED_ARCHIVE_JOB_SQL = """
+WITH m AS (SELECT msg_id, received_at, value, CASE WHEN json_valid(value) THEN value::JSON END AS j FROM post_feed),
+o AS (SELECT *, CASE WHEN json_type(j, '$.id_str') = 'VARCHAR' THEN j ->> '$.id_str' END AS id FROM m WHERE json_type(j) = 'OBJECT'),
+gone AS (SELECT j ->> '$.delete.status.id_str' AS id FROM o WHERE json_type(j, '$.delete.status.id_str') = 'VARCHAR')
+SELECT msg_id, received_at, value, count(*) OVER copies AS copies
+FROM o WHERE json_exists(j, '$.created_at') AND (id IS NULL OR id NOT IN (SELECT id FROM gone))
+WINDOW copies AS (PARTITION BY id, CASE WHEN id IS NULL THEN msg_id END)
+QUALIFY row_number() OVER (PARTITION BY id, CASE WHEN id IS NULL THEN msg_id END ORDER BY received_at, msg_id) = 1"""

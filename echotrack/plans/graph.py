@@ -14,7 +14,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from echotrack.operators import cooccur as C
 from echotrack.operators import graph as G
+from echotrack.operators import match as M
+from echotrack.operators import rank as R
 from echotrack.plans import inputs
 from echotrack.plans.ingest import publish
 from echotrack.plans.stored import PLACES, WORD_EDGES, ranked_top
@@ -90,6 +93,27 @@ def expand_multi_hop(spark: SparkSession, data_dir: str, k: int = 10, max_degree
     return registry.read().where(F.col("degree") >= 2).join(added.select("word"), "word").select("word", "degree", "parent")
 
 
+def word_network_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Each user term's top k connections in the posts, and the top k of each of those.
+
+    The connections found first are tracked as terms of their own, with counts over all posts.
+    """
+    posts = inputs.clean_posts(spark, data_dir).select("text")
+    stop = inputs.stop_list(spark, data_dir)
+
+    def top(terms: DataFrame, name: str) -> DataFrame:
+        counts = C.count_pairs(C.neighbour_pairs(M.match_terms(posts, terms), stop), "word", "neighbour")
+        path = scratch_path(spark, name)
+        R.top_k(counts, ["word"], k, key_col="neighbour").write.parquet(path)
+        return spark.read.parquet(path)
+
+    first = top(TR.user_terms(inputs.tracked(spark, data_dir)), "first-degree")
+    second = top(first.select(F.col("neighbour").alias("word")).distinct(), "second-degree")
+    first = first.select("word", "neighbour", F.col("count").alias("neighbour_count"), F.col("rank").alias("neighbour_rank"))
+    return first.join(second.toDF("neighbour", "second", "second_count", "second_rank"), "neighbour", "left").select(
+        "word", "neighbour", "neighbour_count", "neighbour_rank", "second", "second_count", "second_rank")
+
+
 def mutual_top_connections(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Pairs of words each in the other's top k connections."""
     top = ranked_top(inputs.count_writes(spark, data_dir), WORD_EDGES, k)

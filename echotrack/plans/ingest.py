@@ -13,6 +13,7 @@ from echotrack.plans import inputs
 from echotrack.session import scratch_path
 from echotrack.sources import feeds as FD
 from echotrack.sources import tables as tb
+from echotrack.streaming.store import VersionedTable
 
 # Delay from posting to arrival from which a post counts as late, in milliseconds.
 LATE_MS = 3_600_000
@@ -66,6 +67,28 @@ def duplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.join(ids, "topic").join(values, "topic").select("topic", "rows", "distinct_ids", "distinct_values")
 
 
+def deduplicated(feed: DataFrame) -> DataFrame:
+    """Each post of a raw feed once: msg_id, received_at and value of its earliest copy, and how many copies there were.
+
+    Messages with the same id_str are copies of one post; without one, those
+    with the same msg_id are. Posts that any delete notice names are left
+    out, and so are messages that are not posts.
+    """
+    parsed = FD.parse_raw(feed, ("created_at", "id_str", "delete")).where("is_object")
+    withdrawn = parsed.where("deleted_id is not null").select(F.col("deleted_id").alias("id_str")).distinct()
+    posts = parsed.where("has_created_at").select("id_str", "msg_id", "received_at", "value").join(withdrawn, "id_str", "left_anti")
+    unnamed = F.when(F.col("id_str").isNull(), F.col("msg_id"))
+    first = F.min_by(F.struct("msg_id", "received_at", "value"), F.struct("received_at", "msg_id"))
+    return posts.groupBy("id_str", unnamed.alias("unnamed")).agg(first.alias("first"), F.count(F.lit(1)).alias("copies")).select("first.*", "copies")
+
+
+def deduplicated_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the raw archive with each post once; a rerun on the same table replaces its output by a new version."""
+    archive = VersionedTable(spark, scratch_path(spark, "deduplicated-archive"))
+    archive.write(deduplicated(tb.read_table(spark, data_dir, tb.POST_FEED)))
+    return archive.read()
+
+
 def late_post_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic and arrival hour: posts, posts an hour or more late, largest delay."""
     parsed = inputs.parsed_raw(spark, data_dir, ("timestamp_ms",)).where(F.col("is_object") & F.col("ts").isNotNull())

@@ -50,7 +50,8 @@ def parse_raw(feed: DataFrame, fields: tuple[str, ...] = RAW_FIELDS) -> DataFram
     Adds: is_object, has_created_at, id_str, user_id_str, text, ts (from
     timestamp_ms, epoch milliseconds), time_text (timestamp_ms as text),
     has_time, place_name, country_code, lon, lat and ring (the outer ring of
-    the place's bounding box as [lon, lat] pairs). Only the top-level
+    the place's bounding box as [lon, lat] pairs), and deleted_id (the post
+    that a delete notice withdraws). Only the top-level
     ``fields`` are parsed; columns that need another field are null, so a job
     parses no more of each message than it uses.
     """
@@ -76,6 +77,7 @@ def parse_raw(feed: DataFrame, fields: tuple[str, ...] = RAW_FIELDS) -> DataFram
         J.json_string(J.field(place, "$.country_code")).alias("country_code"),
         J.json_number(J.field(p("coordinates"), "$.coordinates[0]")).alias("lon"),
         J.json_number(J.field(p("coordinates"), "$.coordinates[1]")).alias("lat"),
+        J.json_string(J.field(p("delete"), "$.status.id_str")).alias("deleted_id"),
         F.try_variant_get(place, "$.bounding_box.coordinates[0]", "array<array<double>>").alias("ring"),
     )
 

@@ -31,7 +31,11 @@ PARSED_COLUMNS = [
 
 
 def parse_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw message as typed columns, malformed and non-status ones kept and marked."""
+    """Every raw message as typed columns, malformed and non-status ones kept and marked.
+
+    Malformed messages are also written with their raw value to a quarantine folder under the checkpoint root.
+    """
+    quarantine(inputs.parsed_raw(spark, data_dir, ("id_str",))).write.parquet(scratch_path(spark, "quarantine"))
     return inputs.parsed_raw(spark, data_dir).select(*PARSED_COLUMNS)
 
 

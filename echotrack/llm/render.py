@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = frozenset("head script style template noscript title iframe object audio video canvas svg datalist".split())
+# Elements that may stand in a head; anything else ends a head that was left open.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure hr fieldset".split())
 BLOCKS = SPACED | frozenset("""html body address article aside center dd details dialog div dt figcaption footer form header
     legend li main menu nav option optgroup search section select summary textarea tr thead tbody tfoot caption""".split())
@@ -60,10 +62,12 @@ class TreeBuilder(HTMLParser):
         self.open = [self.root]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in ("html", "body"):
+        if tag == "html":
+            return
+        if tag not in IN_HEAD:
+            self._leave_head()
+        if tag == "body":
             return
-        if tag != "head" and self.open[-1].tag == "head" and tag in BLOCKS:
-            self.open.pop()  # a head that was left open ends at the first block
         if tag in ENDS_PARAGRAPH:
             self._end({"p"}, {"table", "td", "th", "li", "div", "blockquote", "section", "article", "button"})
         if tag in ENDS:
@@ -82,6 +86,7 @@ class TreeBuilder(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "br":
+            self._leave_head()
             self.open[-1].children.append(Node("br", {}))
         elif tag not in ("html", "body"):
             inside_table = CELLS | {"tr", "thead", "tbody", "tfoot"}
@@ -90,8 +95,14 @@ class TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.open[-1].tag in ("table", "tr", "thead", "tbody", "tfoot") and data.isspace():
             return
+        if data.strip(" \t\r\n\f"):
+            self._leave_head()
         self.open[-1].children.append(data)
 
+    def _leave_head(self) -> None:
+        if self.open[-1].tag == "head":
+            self.open.pop()
+
     def _end(self, tags: set[str] | frozenset[str], stop: set[str] | frozenset[str], nearest: bool = False) -> None:
         """Closes the outermost (or the nearest) open element of ``tags`` inside the closest one of ``stop``."""
         found = 0

@@ -60,3 +60,12 @@ def test_page_layout():
 def test_odd_pages():
     assert [render(x) for x in (None, "", "  ", "a < b", "<p>", "</div>x")] == ["", "", "", "a < b", "", "x"]
     assert render("<div>" * 5000 + "deep") == "deep"
+
+
+def test_head_left_open():
+    head = "<html><head><meta charset=utf-8><title>Tab</title><script>x()</script>\n"
+    assert render(head + "<body>Intro <b>bold</b><p>Text") == "Intro bold\n\nText"
+    assert render(head + "<body><app-root><div>One</div><p>Two</p></app-root>") == "One\n\nTwo"
+    assert render(head + "<span>One</span> two") == "One two"
+    assert render(head + "Bare text<style>p{}</style><p>Two") == "Bare text\n\nTwo"
+    assert render(head + "<noscript><p>no</p></noscript><link rel=icon></head><body>Yes") == "Yes"

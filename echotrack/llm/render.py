@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -39,8 +41,10 @@ ENDS = {
     "tr": (CELLS | {"tr", "caption"}, {"table"}),
 } | dict.fromkeys(["thead", "tbody", "tfoot"], (CELLS | {"tr", "thead", "tbody", "tfoot", "caption"}, {"table"}))
 ENDS_PARAGRAPH = BLOCKS - {"html", "body", "option", "optgroup", "select", "textarea", "tr", "thead", "tbody", "tfoot", "caption"}
-# Elements below this depth become siblings, as browsers do, so that nesting can't exhaust the stack.
+# Visible elements below this depth are laid out as a sequence, so that nesting can't exhaust the stack.
+# Items, rows and cells go with their list or table.
 MAX_DEPTH = 150
+PARTS = CELLS | {"li", "tr", "thead", "tbody", "tfoot"}
 UNSEEN = re.compile(r"(?i)(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\b")
 SPACE = re.compile(r"[ \t\r\n\f]+")
 
@@ -60,6 +64,7 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("html", {})
         self.open = [self.root]
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # where each tag stands in ``open``
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html":
@@ -76,9 +81,13 @@ class TreeBuilder(HTMLParser):
         node = Node(tag, values)
         hidden = tag in HIDDEN or "hidden" in values or UNSEEN.search(values.get("style") or "") or (
             tag == "input" and (values.get("type") or "").lower() == "hidden")
-        if not hidden:
+        if not hidden and tag not in VOID and (self._in_sequence() or len(self.open) >= MAX_DEPTH and tag not in PARTS):
+            node.children = self.open[-1].children  # its content follows that of the parent
+            self._mark_edge(node)
+        elif not hidden:
             self.open[-1].children.append(node)
-        if tag not in VOID and len(self.open) < MAX_DEPTH:
+        if tag not in VOID:
+            self.places[tag].append(len(self.open))
             self.open.append(node)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -101,20 +110,32 @@ class TreeBuilder(HTMLParser):
 
     def _leave_head(self) -> None:
         if self.open[-1].tag == "head":
-            self.open.pop()
+            self._close(len(self.open) - 1)
+
+    def _in_sequence(self) -> bool:
+        """Whether the innermost open element shares its content with its parent."""
+        return len(self.open) > MAX_DEPTH and self.open[-1].children is self.open[-2].children
+
+    def _mark_edge(self, node: Node) -> None:
+        """Keeps the content of a block or cell apart from what stands beside it."""
+        if node.tag in BLOCKS or node.tag in CELLS:
+            node.children.append(Node("p" if node.tag in SPACED else "div", {}))
+
+    def _close(self, first: int) -> None:
+        """Closes all open elements from place ``first`` on."""
+        while len(self.open) > first:
+            shared = self._in_sequence()
+            node = self.open.pop()
+            self.places[node.tag].pop()
+            if shared:
+                self._mark_edge(node)
 
     def _end(self, tags: set[str] | frozenset[str], stop: set[str] | frozenset[str], nearest: bool = False) -> None:
         """Closes the outermost (or the nearest) open element of ``tags`` inside the closest one of ``stop``."""
-        found = 0
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag in tags:
-                found = i
-                if nearest:
-                    break
-            elif self.open[i].tag in stop:
-                break
-        if found:
-            del self.open[found:]
+        last = max((self.places[t][-1] for t in stop if t not in tags and self.places[t]), default=0)
+        inside = [p[-1] if nearest else p[bisect_right(p, last)] for t in tags if (p := self.places[t]) and p[-1] > last]
+        if inside:
+            self._close(max(inside) if nearest else min(inside))
 
 
 class Lines:

@@ -69,3 +69,16 @@ def test_head_left_open():
     assert render(head + "<span>One</span> two") == "One two"
     assert render(head + "Bare text<style>p{}</style><p>Two") == "Bare text\n\nTwo"
     assert render(head + "<noscript><p>no</p></noscript><link rel=icon></head><body>Yes") == "Yes"
+
+
+def test_deeply_nested_pages():
+    for tag in ("div", "span"):
+        deep = f"<{tag}>" * 400
+        assert render(deep + "One<script>x()</script><b style='display:none'>no<i>no</i></b> two") == "One two"
+        assert render("<div hidden>no" + deep + "no" + f"</{tag}>" * 400 + "no</div>Yes") == "Yes"
+        assert render("<section hidden>" + deep + "<section>no</section>no</section>Yes") == "Yes"
+        assert render(deep + "<div>One</div>two<p>Three</p>four") == "One\ntwo\n\nThree\n\nfour"
+    cells = "<table><tr><td>a<td>b<tr><td>cc<td>d</table>"
+    assert render("<div>" * 148 + cells + "end") == render(cells + "end")
+    for tag in ("div", "table", "ul", "li", "caption", "td", "blockquote"):
+        assert render(f"<{tag}>" * 5000 + "deep").strip(" -\n") == "deep"

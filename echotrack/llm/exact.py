@@ -100,11 +100,15 @@ def _name_pairs(current: DataFrame) -> DataFrame:
 
 
 def keep_one(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``documents`` without exact copies, columns unchanged.
+    """``documents`` with one row of each group of equal texts, columns unchanged.
 
-    Rows that repeat both id and text can't be told apart, so they stay or go together.
+    Of rows that repeat both id and text, or have no id, one stays like of any others.
     """
-    found = exact_duplicates(documents, id_col, text_col).where(~F.col(id_col).eqNullSafe(F.col("keep_id")))
-    dropped = saved(found.select(F.col(id_col).alias("_id"), F.col("text_sha256").alias("_sha")).distinct(), "dropped")
+    found = exact_duplicates(documents, id_col, text_col).where(~F.col("kept"))
+    stays = F.col(id_col).eqNullSafe(F.col("keep_id"))
+    copies = saved(found.select(F.col(id_col).alias("_id"), F.col("text_sha256").alias("_sha"), stays.alias("_stays")).distinct(), "copies")
     sha = F.sha2(F.encode(F.coalesce(F.col(text_col), F.lit("")), "UTF-8"), 256)
-    return documents.join(dropped, F.col(id_col).eqNullSafe(F.col("_id")) & (sha == F.col("_sha")), "left_anti")
+    same = F.col(id_col).eqNullSafe(F.col("_id")) & (sha == F.col("_sha"))
+    # Only rows that repeat the kept id and text are shuffled to pick one of them.
+    repeated = documents.join(copies.where("_stays"), same).dropDuplicates(["_id", "_sha"]).select(documents.columns)
+    return documents.join(copies, same, "left_anti").union(repeated)

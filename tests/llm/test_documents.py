@@ -58,6 +58,12 @@ def test_exact_duplicates_of_repeated_rows(spark):
     assert exact.exact_duplicates(rows.limit(0)).count() == 0
 
 
+def test_one_of_equal_texts_stays(spark):
+    rows = [(1, "a"), (1, "a"), (None, "a"), (None, "b"), (None, "b"), (None, "c"), (2, "d"), (2, "e"), (None, None), (None, ""), (3, "f"), (4, "f")]
+    left = exact.keep_one(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted((r.text or "", r.doc_id or 0) for r in left) == [("", 0), ("a", 1), ("b", 0), ("c", 0), ("d", 2), ("e", 2), ("f", 4)]
+
+
 def test_repeated_strings_are_cut(documents, texts):
     seen = set()
     got = {r.doc_id: r for r in suffixes.remove_repeats(documents, 100).collect()}

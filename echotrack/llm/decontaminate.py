@@ -107,7 +107,12 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, shingle: int = 5, t
     return found.select(F.col("id").alias(id_col), "item_id", (-F.col("best.back")).alias("start_word"), F.col("best.n").alias("n_words"), "best.similarity")
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``documents`` without those that hold a benchmark item, columns unchanged."""
-    found = contaminated(documents, benchmark, id_col=id_col, **options).select(F.col(id_col).alias("_found")).distinct()
-    return documents.join(saved(found, "contaminated"), F.col(id_col).eqNullSafe(F.col("_found")), "left_anti")
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:
+    """``documents`` without those that hold a benchmark item, columns unchanged.
+
+    Rows are told apart by their texts, so ids may be missing or repeated.
+    """
+    digest = F.unhex(F.sha2(F.encode(F.coalesce(F.col(text_col), F.lit("")), "UTF-8"), 256))
+    texts = documents.select(digest.alias("_digest"), F.col(text_col).alias("text"))
+    found = contaminated(texts, benchmark, id_col="_digest", **options).select(F.col("_digest").alias("_found")).distinct()
+    return documents.join(saved(found, "contaminated"), digest == F.col("_found"), "left_anti")

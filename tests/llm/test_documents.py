@@ -117,6 +117,14 @@ def test_benchmark_items_are_found(spark, documents, texts):
     assert left.columns == documents.columns and left.count() == len(texts) - 4
 
 
+def test_clean_texts_stay_whatever_their_id(spark):
+    item = prose(50, 20)
+    rows = [(None, prose(51, 30) + " " + item), (None, prose(52, 30)), (None, None), (1, item), (1, prose(53, 30)), (2, item)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    left = decontaminate.drop_contaminated(documents, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {tuple(r) for r in left.collect()} == {rows[1], rows[2], rows[4]}
+
+
 def test_water_filling(spark):
     rows = [("a", 100, 5.0), ("b", 1000, 2.0), (None, 1000, 1.0), ("d", 0, 1.0), ("e", 50, None)]
     sources = spark.createDataFrame(rows, "source string, source_size long, weight double")

@@ -9,6 +9,9 @@ the radius, at least one block is equal, so joining on blocks finds all such
 pairs. Each pair is then verified by the exact similarity of its shingles,
 weighted by how often they occur.
 
+An item with fewer words than a shingle must occur word for word. For these,
+all runs of exactly their lengths are looked up.
+
 All of it is expressed in built-in functions. The table of item shingles is
 saved first, so that the planner broadcasts it only if its real size is small.
 """
@@ -29,7 +32,7 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), NOT_WORD), "")
 
 
-def shingle_hashes(words: Column, n: int) -> Column:
+def shingle_hashes(words: Column, n: int | Column) -> Column:
     """Hashes of all runs of n words, or of the whole sequence where it is shorter."""
     last = F.greatest(F.size(words) - n + 1, F.lit(1))
     return F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(words, i, n)))
@@ -71,13 +74,14 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, shingle: int = 5, t
     """(id, item_id, start_word, n_words, similarity): the best window of every item found in a document.
 
     ``benchmark`` has item_id and text. Null texts and texts without words
-    match nothing; an item shorter than a shingle is one shingle. Rows that
+    match nothing; an item shorter than a shingle must occur exactly. Rows that
     repeat an id are one document with several texts. A document without any
     item has no row.
     """
     items = benchmark.select("item_id", words_of(F.col("text")).alias("words")).where(F.size("words") > 0)
     items = items.select("item_id", F.size("words").alias("n"), shingle_hashes(F.col("words"), shingle).alias("item"), simhash(F.col("words")).alias("print"))
-    items = saved(items, "benchmark-items")
+    every_item = saved(items, "benchmark-items")
+    items = every_item.where(F.col("n") >= shingle)
     # A similar window lacks at most this share of an item's shingles.
     needed = F.floor((1 - threshold) * F.size("item")).cast("int") + 1
     seeds = items.select("n", F.posexplode(F.slice("item", 1, needed)).alias("skip", "hash")).distinct()
@@ -104,7 +108,18 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, shingle: int = 5, t
     checked = checked.withColumn("similarity", weighted_similarity(F.col("window"), F.col("item"))).where(F.col("similarity") >= threshold)
     best = F.max(F.struct("similarity", (-F.col("start")).alias("back"), "n")).alias("best")
     found = checked.groupBy("id", "item_id").agg(best)
-    return found.select(F.col("id").alias(id_col), "item_id", (-F.col("best.back")).alias("start_word"), F.col("best.n").alias("n_words"), "best.similarity")
+    found = found.select(F.col("id").alias(id_col), "item_id", (-F.col("best.back")).alias("start_word"), F.col("best.n").alias("n_words"), "best.similarity")
+    short = every_item.where(F.col("n") < shingle).select("item_id", "n", F.col("item")[0].alias("hash"))
+    lengths = [r["n"] for r in short.select("n").distinct().collect()]  # fewer than a shingle has words
+    return found.union(_exact_places(texts, short, lengths).toDF(*found.columns)) if lengths else found
+
+
+def _exact_places(texts: DataFrame, short: DataFrame, lengths: list[int]) -> DataFrame:
+    """(id, item_id, start, n, similarity): the first place of every short item in a document."""
+    sized = texts.select("id", "words", F.explode(F.array(*map(F.lit, lengths))).alias("n")).where(F.size("words") >= F.col("n"))
+    runs = sized.select("id", "n", F.posexplode(shingle_hashes(F.col("words"), F.col("n"))).alias("start", "hash"))
+    first = runs.join(saved(short, "short-items"), ["n", "hash"]).groupBy("id", "item_id", "n").agg(F.min("start").alias("start"))
+    return first.select("id", "item_id", "start", "n", F.lit(1.0))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:

@@ -117,6 +117,13 @@ def test_benchmark_items_are_found(spark, documents, texts):
     assert left.columns == documents.columns and left.count() == len(texts) - 4
 
 
+def test_short_benchmark_items_are_found(spark):
+    rows = [(1, "We asked: who wrote Hamlet? He said: Paris, Paris."), (2, "paris"), (3, "Who wrote it, Hamlet or he?"), (None, "In Paris")]
+    items = [(1, "Who wrote Hamlet?"), (2, "Paris"), (3, "Hamlet who wrote"), (4, "he said paris paris")]
+    found = decontaminate.contaminated(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {tuple(r) for r in found.collect()} == {(1, 1, 2, 3, 1.0), (1, 2, 7, 1, 1.0), (1, 4, 5, 4, 1.0), (2, 2, 0, 1, 1.0), (None, 2, 1, 1, 1.0)}
+
+
 def test_clean_texts_stay_whatever_their_id(spark):
     item = prose(50, 20)
     rows = [(None, prose(51, 30) + " " + item), (None, prose(52, 30)), (None, None), (1, item), (1, prose(53, 30)), (2, item)]

@@ -39,8 +39,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The weighted mix of the sources, each document once per repetition."""
-    return mixing.repeated_rows(queries.weighted_mix(docs))
+    """The weighted mix of the sources, each document whole and once per repetition."""
+    return mixing.repeated_rows(queries.weighted_mix(docs, whole_texts=True))
 
 
 STAGES: list[tuple[str, Stage]] = [

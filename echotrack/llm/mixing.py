@@ -66,7 +66,7 @@ def fill_targets(sources: DataFrame, total: float, max_epochs: float = 3.0) -> D
 
 
 def mix(documents: DataFrame, weights: DataFrame, total: float | None = None, max_epochs: float = 3.0, seed: int = 0,
-        id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+        id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", whole_texts: bool = False) -> DataFrame:
     """How much of every document the mix takes.
 
     ``weights`` has one row (source, weight) per source; a source without one
@@ -75,11 +75,13 @@ def mix(documents: DataFrame, weights: DataFrame, total: float | None = None, ma
     ``source_size``, ``target`` (both of the source), ``repeats`` (whole
     copies) and ``taken`` (words taken, repeats counted); columns of the input
     with these names are replaced. Null texts have size 0 and are never taken.
-    Rows that repeat an id are drawn together; where the target ends within
-    such rows, each gives the same part of its words. The draw depends on id
-    and seed alone, so reruns agree.
+    The draw depends on id, text and seed alone, so reruns agree; rows that
+    repeat both id and text are drawn together. Where the target ends within a
+    document, only a part of its words is counted as taken. With
+    ``whole_texts`` it is taken whole or left out instead, whichever comes
+    nearer to the target.
     """
-    draw = F.xxhash64(F.lit(seed), F.col(id_col))
+    draw = F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))
     sized = saved(documents.select(F.col(source_col).alias("source"), draw.alias("draw"), word_count(text_col).alias("size")), "mix-sizes")
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     if total is None:
@@ -89,7 +91,10 @@ def mix(documents: DataFrame, weights: DataFrame, total: float | None = None, ma
     targets = fill_targets(saved(sources, "mix-sources"), total, max_epochs)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     targets = targets.withColumn("whole", whole.cast("int")).withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
-    plan = saved(_cut_offs(sized, targets), "mix-plan")
+    cuts = _cut_offs(sized, targets)
+    if whole_texts:
+        cuts = cuts.withColumn("part", (F.col("part") >= 0.5).cast("double"))
+    plan = saved(cuts, "mix-plan")
 
     plan = plan.select(*(F.col(c).alias(f"_mix_{c}") for c in plan.columns))
     joined = documents.withColumn("size", word_count(text_col)).join(plan, F.col(source_col).eqNullSafe(F.col("_mix_source")), "left")

@@ -21,12 +21,12 @@ def exact_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact.exact_duplicates(read(spark, data_dir, "documents"))
 
 
-def weighted_mix(documents: DataFrame) -> DataFrame:
+def weighted_mix(documents: DataFrame, **options) -> DataFrame:
     """All documents mixed at their total size, no source beyond three epochs."""
     sources = documents.select("source").distinct()
     place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
     weight = F.get(F.array(*(F.lit(w) for w in SOURCE_WEIGHTS)), place % len(SOURCE_WEIGHTS))
-    return mixing.mix(documents, sources.select("source", weight.alias("weight")), max_epochs=3.0)
+    return mixing.mix(documents, sources.select("source", weight.alias("weight")), max_epochs=3.0, **options)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -152,6 +152,16 @@ def test_mix_meets_its_targets(spark, documents):
     assert words == mixed.agg(F.sum("taken")).first()[0]
 
 
+def test_mix_of_whole_texts(spark):
+    rows = [(None if i % 2 else i, prose(i, 20 + i), "ab"[i % 3 > 0]) for i in range(60)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    weights = spark.createDataFrame([("a", 3.0), ("b", 1.0)], "source string, weight double")
+    mixed = mixing.mix(documents, weights, whole_texts=True).cache()
+    assert {r.text for r in mixing.repeated_rows(mixed).collect()} <= {text for _, text, _ in rows}
+    sums = mixed.groupBy("source").agg(F.first("target").alias("target"), F.sum("taken").alias("taken"), F.max("size").alias("longest")).collect()
+    assert all(abs(r.taken - r.target) <= r.longest / 2 for r in sums)
+
+
 def test_toxicity_on_held_out_documents(spark):
     # Made-up labels: documents with one of two invented insults are toxic.
     rows = [(i, prose(i, 40) + (" You blarg, " if i % 4 == 0 else " snorp! " if i % 4 == 1 else " you ") + prose(-i, 30), int(i % 4 < 2)) for i in range(400)]

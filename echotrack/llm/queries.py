@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from echotrack.llm import decontaminate, exact, mixing, passages, render, setjoin, suffixes, toxicity, warc
+from echotrack.llm import decontaminate, exact, mixing, passages, ranked, render, setjoin, suffixes, toxicity, warc
 from echotrack.sources.tables import table_path
 
 # Weights of the sources in the order of their names, repeated to the end.
@@ -85,3 +85,8 @@ def repeated_text_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages that repeat an earlier one exactly or nearly, with the place of the one that stays."""
     return passages.repeated_passages(read(spark, data_dir, "documents"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked.top_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"), k=20)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from echotrack.llm import decontaminate, exact, mixing, passages, ranked, render, setjoin, suffixes, toxicity, warc
+from echotrack.llm import contextmix, decontaminate, exact, mixing, passages, ranked, render, setjoin, suffixes, toxicity, warc
 from echotrack.sources.tables import table_path
 
 # Weights of the sources in the order of their names, repeated to the end.
@@ -90,3 +90,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 documents that match each benchmark item best."""
     return ranked.top_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"), k=20)
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely a language model finds each document; one in seven is held out from its training."""
+    held_out_text = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scored = contextmix.score_documents(read(spark, data_dir, "documents"), ~held_out_text)
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")

@@ -92,13 +92,14 @@ def _numbered(ids: list, held: list[tuple[np.ndarray, np.ndarray]]) -> Items:
 
 def _search_block(texts: DataFrame, items: Items, k: int, item_type: str) -> DataFrame:
     spark = texts.sparkSession
-    shared = spark.sparkContext.broadcast(items)
+    shared = spark.sparkContext.broadcast((items.terms, items.repeats, items.vocabulary))
 
     def list_postings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        _, _, vocabulary = shared.value
         for batch in batches:
             at = 0
             for group in grouped(batch["text"]):
-                n, terms, counts = postings_of(group, shared.value.vocabulary)
+                n, terms, counts = postings_of(group, vocabulary)
                 yield pd.DataFrame({"doc": batch["id"].to_numpy()[at : at + len(group)], "n": n, "terms": terms, "counts": counts})
                 at += len(group)
 
@@ -110,9 +111,10 @@ def _search_block(texts: DataFrame, items: Items, k: int, item_type: str) -> Dat
     weights = np.array([math.floor(1000 * math.log((2 * total.documents + 2) / (2 * df + 1))) for df in holding.tolist()], np.int64)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        all_terms, all_repeats, _ = shared.value
         for block in _document_blocks(batches):
             index = Index.of(block, weights, total.documents, total.terms)
-            found = [index.best(terms, repeats, k) for terms, repeats in zip(shared.value.terms, shared.value.repeats, strict=True)]
+            found = [index.best(terms, repeats, k) for terms, repeats in zip(all_terms, all_repeats, strict=True)]
             item = np.repeat(np.arange(len(found)), [len(docs) for docs, _ in found])
             docs, scores = (np.concatenate(x) for x in zip(*found, strict=True))
             yield pd.DataFrame({"item": item, "doc": docs, "score": scores})

@@ -34,12 +34,12 @@ def fold_batches(writes: DataFrame) -> DataFrame:
 
 def totals(writes: DataFrame, target: str | None = None) -> DataFrame:
     """Folded totals per (target, word, key) with the time of the latest write."""
-    src = writes if target is None else writes.where(F.col("target") == target)
-    return (
-        fold_batches(src)
-        .groupBy(*TOTAL_KEY)
-        .agg(F.sum("delta").alias("count"), F.max("batch_ts").alias("last_write"))
-    )
+    return sum_folded(fold_batches(writes if target is None else writes.where(F.col("target") == target)))
+
+
+def sum_folded(folded: DataFrame) -> DataFrame:
+    """Totals of writes that have one row per batch and key."""
+    return folded.groupBy(*TOTAL_KEY).agg(F.sum("delta").alias("count"), F.max("batch_ts").alias("last_write"))
 
 
 def hourly_totals(writes: DataFrame) -> DataFrame:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from echotrack.operators import rank as R
 from echotrack.plans import inputs
 from echotrack.session import scratch_path
 from echotrack.sources import terms as TR
@@ -32,14 +33,9 @@ def active_terms(spark: SparkSession, data_dir: str, user_only: bool = False) ->
 
 
 def term_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tracked terms numbered in the order they were added.
-
-    The numbering is one global ordering, run over the registry (one row per
-    term), which is small next to the post feeds.
-    """
-    reg = TR.term_times(inputs.tracked(spark, data_dir))
-    w = Window.orderBy("registered_at", "word")
-    return reg.select("word", F.row_number().over(w).alias("position"), "registered_at")
+    """Tracked terms numbered in the order they were added."""
+    terms = R.numbered(TR.term_times(inputs.tracked(spark, data_dir)), [], [F.asc("registered_at"), F.asc("word")], rank_col="position")
+    return terms.select("word", "position", "registered_at")
 
 
 def recent_terms(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:

@@ -37,7 +37,7 @@ def merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranked_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every total ranked within its (target, word)."""
     t = TO.totals(inputs.count_writes(spark, data_dir))
-    return R.rank_within(t, ["target", "word"]).select("target", "word", "key", "count", "rank")
+    return R.numbered(t, ["target", "word"], [F.desc("count"), F.desc("key")]).select("target", "word", "key", "count", "rank")
 
 
 def ranked_top(writes: DataFrame, target: str, k: int = 10, exclude_keys: tuple[str, ...] = ()) -> DataFrame:

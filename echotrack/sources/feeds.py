@@ -33,11 +33,12 @@ CLEAN_POST_FIELDS = ("text", "place", "time")
 
 def _parse(feed: DataFrame, schema: str) -> DataFrame:
     """All feed columns plus one VARIANT column per schema field, parsed once."""
-    # Read as an array, a value counts only if it is exactly one object.
-    wrapped = F.concat(F.lit("["), F.col("value"), F.lit("]"))
+    # A value counts only if it is exactly one object. In an array before an empty object it then is the first of two
+    # elements; a bracket inside the value that closes the array early leaves one.
+    wrapped = F.concat(F.lit("["), F.col("value"), F.lit(",{}]"))
     parsed = F.from_json(wrapped, f"array<struct<{schema}>>", _JSON_OPTIONS)
-    marked = F.transform(parsed, lambda message: message.withField(_IS_OBJECT, F.lit(True)))
-    return feed.select("*", F.inline_outer(F.when(F.size(parsed) == 1, marked)))
+    marked = F.transform(F.slice(parsed, 1, 1), lambda message: message.withField(_IS_OBJECT, F.lit(True)))
+    return feed.select("*", F.inline_outer(F.when((F.size(parsed) == 2) & parsed[0].isNotNull(), marked)))
 
 
 def _is_object() -> Column:

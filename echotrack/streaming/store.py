@@ -1,20 +1,24 @@
 """Tables that jobs rewrite safely: versioned tables and idempotent delta stores.
 
 File systems give no atomic overwrite of a folder, so a table that is
-replaced (the term registry, a compacted snapshot of totals) is kept as
-numbered version folders and readers take the newest complete one. Counts
-written by a stream go to a delta store with one folder per micro-batch,
-overwritten when the batch is replayed, and totals are folded on read.
+replaced (the term registry) is kept as numbered version folders and readers
+take the newest complete one. Counts written by a stream go to a delta store
+with one folder per micro-batch, overwritten when the batch is replayed. From
+there they are merged into totals that are partitioned by key.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from echotrack.operators import totals as TO
 
+WRITES_SCHEMA = "run_id STRING, batch_id BIGINT, target STRING, word STRING, key STRING, delta BIGINT, batch_ts TIMESTAMP"
+TOTALS_SCHEMA = "target STRING, word STRING, key STRING, count BIGINT, last_write TIMESTAMP"
 _VERSION = re.compile(r"^v(\d{8})$")
 
 
@@ -60,6 +64,15 @@ def read_small_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def move(spark: SparkSession, path: str, to: str) -> None:
+    """Move a folder to a path that does not exist yet."""
+    fs, p = _fs(spark, path)
+    _, target = _fs(spark, to)
+    fs.mkdirs(target.getParent())
+    if not fs.rename(p, target):
+        raise OSError(f"could not move {path} to {to}")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
@@ -135,37 +148,51 @@ class DeltaStore:
 class TotalsSnapshot:
     """Compacted totals of a log of count writes, upserted with new writes.
 
-    Version ``v<N>`` holds ``writes``, the log with one row per batch and key,
-    and ``totals`` (target, word, key, count, last_write), one row per key;
-    the version counts once its totals are complete. Writes are compared by
-    their full key, so it does not matter how they are dealt over compactions,
-    or whether a write comes again later, even with a larger count.
+    Two tables are partitioned by a hash of the key: ``writes``, the log with
+    one row per batch and key, and ``totals`` (target, word, key, count,
+    last_write), one row per key. A merge rewrites only the buckets that the new
+    writes fall into. Writes are compared by their full key, so a merge may be
+    repeated after a failure, and a write may come again later, even with a
+    larger count.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.buckets = buckets
 
-    def latest(self) -> int | None:
-        return _newest_complete(self.spark, self.path, "totals/_SUCCESS")
+    def _table(self, name: str, schema: str) -> DataFrame:
+        schema += ", bucket INT"
+        path = f"{self.path}/{name}"
+        return self.spark.read.schema(schema).parquet(path) if exists(self.spark, path) else self.spark.createDataFrame([], schema)
 
-    def _with_stored(self, writes: DataFrame) -> DataFrame:
-        v = self.latest()
-        writes = writes.select(*TO.BATCH_KEY, "delta", "batch_ts")
-        return writes if v is None else writes.unionByName(self.spark.read.parquet(f"{self.path}/v{v:08d}/writes"))
-
-    def compact(self, writes: DataFrame) -> int:
-        """Fold ``writes`` and the latest version into a new one."""
-        path = f"{self.path}/v{(self.latest() or 0) + 1:08d}"
-        TO.fold_batches(self._with_stored(writes)).write.mode("overwrite").parquet(path + "/writes")
-        TO.totals(self.spark.read.parquet(path + "/writes")).write.mode("overwrite").parquet(path + "/totals")
-        return self.latest()
+    def writes(self) -> DataFrame:
+        """The compacted log: one row per batch and key."""
+        return self._table("writes", WRITES_SCHEMA).drop("bucket")
 
     def totals(self, writes: DataFrame | None = None) -> DataFrame:
-        """Current totals, with those of ``writes`` that are not compacted yet."""
+        """Current totals; with ``writes`` that are not compacted yet, folded anew from the log."""
         if writes is not None:
-            return TO.totals(self._with_stored(writes))
-        v = self.latest()
-        if v is None:
-            return self.spark.createDataFrame([], "target STRING, word STRING, key STRING, count BIGINT, last_write TIMESTAMP")
-        return self.spark.read.parquet(f"{self.path}/v{v:08d}/totals")
+            return TO.totals(self.writes().unionByName(writes.select(*TO.BATCH_KEY, "delta", "batch_ts")))
+        return self._table("totals", TOTALS_SCHEMA).drop("bucket")
+
+    def compact(self, writes: DataFrame) -> None:
+        """Merge ``writes`` into the buckets of their keys."""
+        bucket = F.pmod(F.xxhash64(*TO.TOTAL_KEY), F.lit(self.buckets)).cast("int")
+        step = f"{self.path}/merges/{uuid.uuid4().hex}"
+        new = TO.fold_batches(writes.select(*TO.BATCH_KEY, "delta", "batch_ts")).withColumn("bucket", bucket)
+        new.write.partitionBy("bucket").parquet(step + "/new")
+        touched = [int(n.removeprefix("bucket=")) for n in list_children(self.spark, step + "/new") if n.startswith("bucket=")]
+        new = self.spark.read.schema(WRITES_SCHEMA + ", bucket INT").parquet(step + "/new")
+        merged = TO.fold_batches(new.unionByName(self._table("writes", WRITES_SCHEMA).where(F.col("bucket").isin(touched))))
+        # Written aside first, as a table can't be read while it is overwritten.
+        merged.withColumn("bucket", bucket).repartition("bucket").write.partitionBy("bucket").parquet(step + "/merged")
+        merged = self.spark.read.schema(WRITES_SCHEMA + ", bucket INT").parquet(step + "/merged")
+        self._replace("writes", merged)
+        self._replace("totals", TO.sum_folded(merged).withColumn("bucket", bucket))
+        fs, p = _fs(self.spark, step)
+        fs.delete(p, True)
+
+    def _replace(self, name: str, rows: DataFrame) -> None:
+        writer = rows.repartition("bucket").write.partitionBy("bucket").mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(f"{self.path}/{name}")

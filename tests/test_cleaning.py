@@ -107,7 +107,7 @@ def test_archive_files_listed_twice_count_twice(spark, tmp_path):
 
 
 def test_only_one_whole_json_object_is_a_post(spark):
-    bad = ["", "  ", '{"text":"a"} x', '{"text":"a"} {"text":"b"}', "{'text':'a'}", "5", "[]", '["a"]', "null", None, '{"text":']
+    bad = ["", "  ", '{"text":"a"} x', '{"text":"a"} {"text":"b"}', "{'text':'a'}", "5", "[]", '["a"]', "null", None, '{"text":', '{"text":"a"}]', '{"text":"a"} ] x']
     good = ['{"text":"a"}', ' {"text":"a"} ', "{}"]
     rows = [(i, v) for i, v in enumerate(bad + good)]
     parsed = FD.parse_raw(spark.createDataFrame(rows, "msg_id BIGINT, value STRING"))

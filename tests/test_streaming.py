@@ -225,3 +225,59 @@ def test_stored_counts_serve_the_count_log_jobs_and_restart_after_a_reset(spark)
     SJ.start_counting(spark, source, SJ.Layout.current(spark, layout.root), "raw", trigger={"availableNow": True}).awaitTermination()
     places = as_map(SJ.running_totals(spark, layout, "places", "place"), "place")
     assert places[("rain", "so, br")] == 2  # posts at 12:50 and 13:00
+
+
+def test_merged_batches_leave_totals_and_other_buckets_as_they_are(spark):
+    src, layout, _, _ = deployment(spark, "clean_feed", [clean_rows(0)[:3], clean_rows(0)[3:]])
+    source = SJ.Source("parquet", src, schema=SCHEMAS["clean_feed"], max_per_trigger=1)
+
+    def count(**options):
+        SJ.start_counting(spark, source, layout, "clean", trigger={"availableNow": True}, **options).awaitTermination()
+
+    def results():
+        alive = as_map(SJ.expiring(spark, layout, "word_edges", "neighbour", ttl_seconds=3000), "neighbour")
+        return [as_map(SJ.running_totals(spark, layout, n, k), k) for n, k in (("word_edges", "neighbour"), ("places", "place"))] + [alive]
+
+    def files():
+        root = layout.path("totals", "totals")
+        return {os.path.join(d, n): os.stat(os.path.join(d, n)).st_mtime_ns for d, _, names in os.walk(root) for n in names if n.startswith("part-")}
+
+    count()
+    before = results()
+    SJ.merge_batches(spark, layout, SJ.last_batch(spark, layout))
+    assert results() == before and before[0] and before[2]
+    assert not [n for n in os.listdir(layout.path("deltas", "word_edges")) if n.startswith("batch_id=")]
+    assert {"batch_id=0", "batch_id=1"} <= set(os.listdir(layout.path("archive", "1", "word_edges")))
+    merged = files()
+    # one more post with a single new neighbour touches few buckets
+    spark.createDataFrame([(900, T0 + dt.timedelta(hours=3), clean_message("rain", "Oslo, NO", 1))], SCHEMAS["clean_feed"]).write.mode("append").parquet(src)
+    count(merge_every=1)
+    after = results()
+    SJ.merge_batches(spark, layout, SJ.last_batch(spark, layout))
+    assert results() == after and after[0][("rain", "rain")] == before[0][("rain", "rain")] + 1
+    kept = {path for path, time in files().items() if merged.get(path) == time}
+    assert len(merged) > 5 and len(kept) >= len(merged) - 2
+
+
+def test_interrupted_merge_is_completed(spark, monkeypatch):
+    src, layout, _, _ = deployment(spark, "post_feed", [raw_rows(0)])
+    SJ.start_counting(spark, SJ.Source("parquet", src, schema=SCHEMAS["post_feed"]), layout, "raw", trigger={"availableNow": True}).awaitTermination()
+    before = as_map(SJ.running_totals(spark, layout, "places", "place"), "place")
+    with monkeypatch.context() as patch:
+        patch.setattr(SJ.TotalsSnapshot, "_replace", lambda *_: 1 / 0)  # fails once the deltas are moved
+        try:
+            SJ.merge_batches(spark, layout, 0)
+            raise AssertionError("the merge should have failed")
+        except ZeroDivisionError:
+            pass
+    SJ.merge_batches(spark, layout, 0)
+    assert as_map(SJ.running_totals(spark, layout, "places", "place"), "place") == before and before
+
+
+def test_late_terms_read_only_the_hours_since_their_request(spark):
+    src, layout, _, _ = deployment(spark, "clean_feed", [clean_rows(0)])
+    SJ.start_counting(spark, SJ.Source("parquet", src, schema=SCHEMAS["clean_feed"]), layout, "clean", trigger={"availableNow": True}).awaitTermination()
+    assert SJ.stored_posts(spark, layout).count() == len(TEXTS)
+    late = SJ.stored_posts(spark, layout, since=T0 + dt.timedelta(minutes=65))
+    hours = {path.split("hour=")[1].split("/")[0] for path in late.inputFiles()}
+    assert hours == {str(int((T0 + dt.timedelta(hours=1)).timestamp()) // 3600)} and late.count() == 2

@@ -94,12 +94,21 @@ def expand_multi_hop(spark: SparkSession, data_dir: str, k: int = 10, max_degree
 
 
 def word_network_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The word network of the stored posts, from a registry of the stored terms."""
+    registry = VersionedTable(spark, scratch_path(spark, "registry"))
+    registry.write(TR.earliest_registration(inputs.tracked(spark, data_dir)).select(*TR.REGISTRY_COLUMNS))
+    posts = inputs.clean_posts(spark, data_dir).select("text")
+    return word_network(registry, posts, inputs.stop_list(spark, data_dir), k)
+
+
+def word_network(registry: VersionedTable, posts: DataFrame, stop: DataFrame, k: int = 10, now: dt.datetime | None = None) -> DataFrame:
     """Each user term's top k connections in the posts, and the top k of each of those.
 
-    The connections found first are tracked as terms of their own, with counts over all posts.
+    The connections found first are registered as degree-2 terms and published
+    for the streaming jobs; their own connections are counted over all posts.
     """
-    posts = inputs.clean_posts(spark, data_dir).select("text")
-    stop = inputs.stop_list(spark, data_dir)
+    spark = posts.sparkSession
+    checkpoint_root(spark)
 
     def top(terms: DataFrame, name: str) -> DataFrame:
         counts = C.count_pairs(C.neighbour_pairs(M.match_terms(posts, terms), stop), "word", "neighbour")
@@ -107,7 +116,8 @@ def word_network_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
         R.top_k(counts, ["word"], k, key_col="neighbour").write.parquet(path)
         return spark.read.parquet(path)
 
-    first = top(TR.user_terms(inputs.tracked(spark, data_dir)), "first-degree")
+    first = top(registry.read().where(F.col("degree") == 1).select("word"), "first-degree")
+    expand_and_register(registry, first.select("word", F.col("neighbour").alias("key")), now or dt.datetime.now(dt.timezone.utc), scratch_path(spark, "term-topic"))
     second = top(first.select(F.col("neighbour").alias("word")).distinct(), "second-degree")
     first = first.select("word", "neighbour", F.col("count").alias("neighbour_count"), F.col("rank").alias("neighbour_rank"))
     return first.join(second.toDF("neighbour", "second", "second_count", "second_rank"), "neighbour", "left").select(

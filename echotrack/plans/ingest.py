@@ -130,8 +130,8 @@ def clean_archive(spark: SparkSession, feed: DataFrame, out_dir: str) -> dict:
     Writes ``classified`` (every message with its reason), ``posts`` (kept
     posts as JSON lines {text, hashtags, place, time}) and ``rejects``
     (rejected messages with their reason). Each output is overwritten, so a
-    rerun replaces it. Returns the rows read, kept and rejected, counted
-    while the classified table is written.
+    rerun replaces it. The rows read, kept and rejected are counted while the
+    classified table is written, stored as ``report`` and returned.
     """
     classified = classify_raw(FD.parse_raw(feed, CLEANING_FIELDS))
     report = Observation("clean_report")
@@ -151,6 +151,8 @@ def clean_archive(spark: SparkSession, feed: DataFrame, out_dir: str) -> dict:
         os.path.join(out_dir, "rejects")
     )
     metrics = report.get
+    counts = spark.createDataFrame([(metrics["read"], metrics["kept"], metrics["rejected"])], "read BIGINT, kept BIGINT, rejected BIGINT")
+    counts.coalesce(1).write.mode("overwrite").json(os.path.join(out_dir, "report"))
     return {"read": metrics["read"], "kept": metrics["kept"], "rejected": metrics["rejected"], "path": path}
 
 

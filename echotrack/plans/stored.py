@@ -14,7 +14,8 @@ from echotrack.operators import rank as R
 from echotrack.operators import totals as TO
 from echotrack.plans import inputs
 from echotrack.session import scratch_path
-from echotrack.streaming.store import TotalsSnapshot, VersionedTable
+from echotrack.streaming.jobs import Layout
+from echotrack.streaming.store import TotalsSnapshot
 
 WORD_EDGES = "word_edges"
 HASHTAG_EDGES = "hashtag_edges"
@@ -95,18 +96,13 @@ def ttl_counts(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
 
 
 def reset_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop and recreate the stored totals empty, so totals start again.
+    """The totals of a deployment that held the stored counts and was then reset: none.
 
-    The totals table gets a new, empty version; streaming jobs then start on a
-    fresh checkpoint and delta folder (see :mod:`echotrack.streaming.jobs`),
-    because batch ids restart with a new checkpoint. The registry is untouched.
+    After the reset, streaming jobs start on an empty checkpoint and count only
+    posts that arrive later; the registry is untouched.
     """
-    table = VersionedTable(spark, scratch_path(spark, "totals"))
-    table.write(TO.totals(inputs.count_writes(spark, data_dir)).select("target", "word", "key", "count"))
-    return reset(table)
-
-
-def reset(table: VersionedTable) -> DataFrame:
-    """Replace a totals table with an empty version of the same columns."""
-    table.write(table.read().limit(0))
-    return table.read()
+    layout = Layout(scratch_path(spark, "deployment"))
+    writes = inputs.count_writes(spark, data_dir)
+    layout.snapshot(spark).compact(writes)
+    latest = writes.agg(F.date_format(F.max("batch_ts"), "yyyy-MM-dd HH:mm:ss xxx")).first()[0]
+    return layout.reset(spark, latest or "1970-01-01 00:00:00 UTC").snapshot(spark).totals().select("target", "word", "key", "count")

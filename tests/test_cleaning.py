@@ -96,6 +96,8 @@ def test_archive_tree_is_cleaned_and_rerun_replaces(spark, tmp_path):
     lines = spark.read.json(out + "/posts")
     assert sorted(r.text for r in lines.collect()) == ["one #tag", "two"]
     assert spark.read.parquet(out + "/rejects").first().reason == "malformed"
+    stored = spark.read.json(out + "/report").collect()
+    assert [r.asDict() for r in stored] == [{k: report[k] for k in ("read", "kept", "rejected")}]
 
 
 def test_archive_files_listed_twice_count_twice(spark, tmp_path):

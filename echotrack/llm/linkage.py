@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from echotrack.llm.fingerprints import U64, mixed
 from echotrack.llm.storage import saved
 
-HUB_TURNS = 4
+HUB_TURNS = (1, 1, 1, 1)  # hubs that each turn compares with
 WORDS = 8  # 64-bit words in the parity of a set
 SETS_SCHEMA = "node long, n long, " + ", ".join(f"p{i} long" for i in range(WORDS)) + ", shingles array<long>"
 
@@ -71,19 +71,21 @@ def parity(found: np.ndarray) -> np.ndarray:
     return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
 
 
-def link_similar(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def link_similar(members: DataFrame, sets: DataFrame, percent: int, hub_turns: tuple[int, ...] = HUB_TURNS) -> DataFrame:
     """(node, component) of all nodes in a pair of similar sets that share a bucket.
 
     Sets are similar when their Jaccard similarity is at least ``percent``
     hundredths. ``members`` has (bucket, node), nodes being longs, and ``own``:
     two nodes are only compared in a bucket that is the own one of either.
-    ``sets`` has the columns of SETS_SCHEMA for every node.
+    ``sets`` has the columns of SETS_SCHEMA for every node. Few turns with many
+    hubs suit buckets with few members, many turns with one hub suit large ones.
     """
     apart = saved(members, "bucket-members")
     marks = saved(sets.drop("shingles"), "set-parities")
     links = None
-    for turn in range(HUB_TURNS):
-        hubs = apart.groupBy("bucket").agg(F.min_by(F.struct("node", "own"), F.xxhash64(F.lit(turn), "node")).alias("hub"))
+    for turn, count in enumerate(hub_turns):
+        chosen = (F.min_by(F.struct("node", "own"), F.xxhash64(F.lit(turn + len(hub_turns) * i), "node")) for i in range(count))
+        hubs = apart.groupBy("bucket").agg(F.array_distinct(F.array(*chosen)).alias("hubs")).select("bucket", F.explode("hubs").alias("hub"))
         pairs = apart.join(saved(hubs, "hubs"), "bucket").where("node != hub.node and (own or hub.own)")
         verified = _verified(_ordered(pairs, "node", "hub.node"), marks, sets, percent)
         links = verified if links is None else saved(links.union(verified), "all-links")

@@ -1,7 +1,9 @@
 """Passages that repeat across documents, exactly or nearly.
 
-Texts are read in passages: lines, cut at the ends of long sentences, so that
-a passage is recognised wherever it was pasted. Each passage gets MinHash
+Texts are cut into passages where their words say so: before every run of three
+words whose hash is the smallest of all runs within ``REACH`` words. Copied text
+is thus cut in the same places wherever it was pasted, in whatever lines it is
+set. Each passage gets MinHash
 signatures over its word shingles, cut into bands; passages that agree in a
 band are compared by exact Jaccard similarity, and verified pairs are joined
 to clusters. The earliest passage of a cluster stays, the others are reported
@@ -28,14 +30,14 @@ from echotrack.llm.storage import saved
 
 MISSED = 0.005
 ROWS = 2  # signatures per band
-SENTENCE_ENDS = np.isin(np.arange(256), list(b".!?"))
+REACH = 6
 
 
 def bands_for(threshold: float) -> int:
     return math.ceil(math.log(MISSED) / math.log(1 - threshold**ROWS)) if threshold < 1 else 1
 
 
-def repeated_passages(documents: DataFrame, threshold: float = 0.8, words: int = 5, min_words: int = 10, id_col: str = "doc_id",
+def repeated_passages(documents: DataFrame, threshold: float = 0.8, words: int = 5, min_words: int = 7, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """One row per passage to remove: (id, start, size, n_words, keep_id, keep_start, cluster_size).
 
@@ -52,7 +54,7 @@ def repeated_passages(documents: DataFrame, threshold: float = 0.8, words: int =
         for batch in batches:
             at = 0
             for group in grouped(batch["text"]):
-                found = _Passages(words_of(group), group, min_words)
+                found = _Passages(words_of(group), min_words)
                 ids = batch["id"].to_numpy()[at : at + len(group)][found.owner]
                 at += len(group)
                 yield pd.DataFrame({"id": ids, "start": found.start, "size": found.size, "n_words": found.last - found.first, "node": found.content()})
@@ -60,7 +62,7 @@ def repeated_passages(documents: DataFrame, threshold: float = 0.8, words: int =
     def list_bands(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for group in grouped(batch["text"]):
-                found = _Passages(words_of(group), group, min_words)
+                found = _Passages(words_of(group), min_words)
                 buckets, nodes = found.bands(words, bands_for(threshold))
                 yield pd.DataFrame({"bucket": buckets, "node": nodes})
 
@@ -85,7 +87,7 @@ def repeated_passages(documents: DataFrame, threshold: float = 0.8, words: int =
             yield set_frame(nodes, shingle_sets(parts, words))
 
     sets = saved(held.mapInPandas(list_sets, SETS_SCHEMA), "passage-sets")
-    linked = link_similar(members.withColumn("own", F.lit(True)), sets, round(100 * threshold))
+    linked = link_similar(members.withColumn("own", F.lit(True)), sets, round(100 * threshold), hub_turns=(4,))
 
     repeated = classes.join(linked, "node", "left").where("n > 1 or component is not null").withColumn("component", F.coalesce("component", "node"))
     repeated = saved(repeated, "repeated-passages")
@@ -98,22 +100,13 @@ def repeated_passages(documents: DataFrame, threshold: float = 0.8, words: int =
 class _Passages:
     """The passages of a group of texts: text number, words first to last - 1, and byte place in the text."""
 
-    def __init__(self, words: Words, texts: list[bytes], min_words: int):
+    def __init__(self, words: Words, min_words: int):
         self.hashes = words.hashes
-        data = np.frombuffer(b" ".join(texts) + b" ", np.uint8)
-        count = len(words.hashes)
-        lines = np.concatenate(([0], np.cumsum(data == 10)))
-        line_end = np.ones(count, bool)
-        line_end[:-1] = lines[words.starts[1:]] != lines[words.ends[:-1]]
-        line_end[words.bounds[1:][words.bounds[1:] > 0] - 1] = True
-        stops = np.flatnonzero(line_end | SENTENCE_ENDS[data[words.ends - 1]])
-        # Sentences; a cut stays at the end of a line and on either side of a long sentence.
-        long = np.diff(np.concatenate(([-1], stops))) >= min_words
-        beside = long | np.concatenate((long[1:], [False]))[: len(long)]
-        stops = stops[line_end[stops] | beside]
-        first, last = np.concatenate(([0], stops[:-1] + 1))[: len(stops)], stops + 1
-        enough = last - first >= min_words
-        self.first, self.last = first[enough], last[enough]
+        count = np.diff(words.bounds)
+        stops = np.union1d(np.flatnonzero(cuts(words)), words.bounds[1:][count > 0])
+        self.first, self.last = np.concatenate(([0], stops))[: len(stops)], stops
+        enough = self.last - self.first >= min_words
+        self.first, self.last = self.first[enough], self.last[enough]
         self.owner = np.searchsorted(words.bounds, self.first, side="right") - 1
         self.start = words.starts[self.first] - words.offsets[self.owner]
         self.size = words.ends[self.last - 1] - words.starts[self.first]
@@ -148,3 +141,18 @@ class _Passages:
                 key = mixed(key * U64(BASE) + np.minimum.reduceat(values, edges)[::2])
             out.append(key)
         return np.concatenate(out).view(np.int64), np.tile(nodes[order], bands)
+
+
+def cuts(words: Words) -> np.ndarray:
+    """Whether a passage starts at each word, as far as the words of its own text tell."""
+    text = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
+    following = np.concatenate((words.hashes, np.zeros(2, U64)))
+    runs = mixed((words.hashes * U64(BASE) + following[1:-1]) * U64(BASE) + following[2:], 9)
+    whole = np.concatenate((text, [-1, -1]))[2:] == text  # the run ends in the same text
+    runs[~whole] = U64(2**64 - 1)
+    smallest = whole.copy()
+    for step in range(1, REACH + 1):
+        near = text[step:] == text[:-step]
+        smallest[step:] &= ~near | (runs[step:] < runs[:-step])  # of equal runs, the first counts
+        smallest[:-step] &= ~near | (runs[:-step] <= runs[step:])
+    return smallest

@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from echotrack.llm.fingerprints import BASE, U64, Words, grouped, mixed, shingle_sets, words_of
@@ -29,7 +29,7 @@ from echotrack.llm.linkage import SETS_SCHEMA, link_similar, set_frame
 from echotrack.llm.storage import saved
 
 MISSED = 0.005
-ROWS = 2  # signatures per band
+ROWS = 1  # signatures per band; with one, the fewest bands reach the same recall, and chance hits are rare among shingles of words
 REACH = 6
 
 
@@ -71,8 +71,10 @@ def repeated_passages(documents: DataFrame, threshold: float = 0.8, words: int =
     classes = saved(passages.groupBy("node").agg(F.min(place).alias("place"), F.count("*").alias("n")), "passage-classes")
 
     bands = texts.mapInPandas(list_bands, "bucket long, node long")
-    shared = bands.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high").select("bucket")
-    members = saved(bands.join(saved(shared, "shared-bands"), "bucket").distinct(), "band-members")
+    # Copies were merged when the bands were listed, so a bucket is no larger than its different passages.
+    bucket = Window.partitionBy("bucket")
+    shared = bands.select("*", F.min("node").over(bucket).alias("low"), F.max("node").over(bucket).alias("high")).where("low != high")
+    members = saved(shared.select("bucket", "node").distinct(), "band-members")
 
     wanted = members.select("node").distinct().join(classes, "node").groupBy("place.id").agg(F.collect_list(F.struct("node", "place.start", "place.size")).alias("parts"))
     held = texts.join(wanted, "id").select("text", "parts")

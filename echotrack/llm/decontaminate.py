@@ -82,8 +82,8 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, shingle: int = 5, t
     items = items.select("item_id", F.size("words").alias("n"), shingle_hashes(F.col("words"), shingle).alias("item"), simhash(F.col("words")).alias("print"))
     every_item = saved(items, "benchmark-items")
     items = every_item.where(F.col("n") >= shingle)
-    # A similar window lacks at most this share of an item's shingles.
-    needed = F.floor((1 - threshold) * F.size("item")).cast("int") + 1
+    # A similar window lacks at most this share of an item's shingles; 0.2 * 10 must not round to less than 2.
+    needed = F.floor((1 - threshold) * F.size("item") + 1e-6).cast("int") + 1
     seeds = items.select("n", F.posexplode(F.slice("item", 1, needed)).alias("skip", "hash")).distinct()
 
     texts = documents.select(F.col(id_col).alias("id"), words_of(F.col(text_col)).alias("words"))

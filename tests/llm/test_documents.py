@@ -174,3 +174,11 @@ def test_toxicity_on_held_out_documents(spark):
     assert spans == {"blarg", "snorp"}
     empty = toxicity.fit(labelled.limit(0))
     assert toxicity.score(odd, empty).where("score between 0 and 1").count() == 2
+
+
+def test_items_without_their_first_or_last_words_are_found(spark):
+    item = [f"word{i}" for i in range(14)]
+    rows = [(1, " ".join(item[2:])), (2, " ".join(item[:-2])), (3, " ".join(item[3:]))]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = decontaminate.contaminated(spark.createDataFrame(rows, "doc_id long, text string"), benchmark, radius=30)
+    assert {(r.doc_id, r.similarity) for r in found.collect()} == {(1, 0.8), (2, 0.8)}

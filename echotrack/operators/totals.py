@@ -95,6 +95,25 @@ def expiring_totals(events: DataFrame, keys: list[str], time_col: str, value_col
     )
 
 
+def merged_runs(spans: DataFrame, keys: list[str], ttl_seconds: int = TTL_SECONDS) -> DataFrame:
+    """(*keys, started_at, last_write, posts): spans of writes merged where less than ``ttl_seconds`` lie between them.
+
+    A span is one write or a run merged before, in any order. As in
+    :func:`expiring_totals`, spans that start in the same stretch of
+    ``ttl_seconds`` are added up first, as nothing can part them.
+    """
+    start, last = F.unix_micros("started_at").alias("_from"), F.unix_micros("last_write").alias("_to")
+    ttl = ttl_seconds * 1_000_000
+    parts = spans.select(*keys, start, last, "posts").groupBy(*keys, F.floor(F.col("_from") / ttl).alias("_part"))
+    parts = parts.agg(F.min("_from").alias("_from"), F.max("_to").alias("_to"), F.sum("posts").alias("posts"))
+    in_order = Window.partitionBy(*keys).orderBy("_part")
+    reached = F.max("_to").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    parts = parts.withColumn("_new", F.when(F.col("_from") - reached >= ttl, 1).otherwise(0))
+    runs = parts.withColumn("_run", F.sum("_new").over(in_order)).groupBy(*keys, "_run")
+    runs = runs.agg(F.min("_from").alias("_from"), F.max("_to").alias("_to"), F.sum("posts").alias("posts"))
+    return runs.select(*keys, F.timestamp_micros("_from").alias("started_at"), F.timestamp_micros("_to").alias("last_write"), "posts")
+
+
 def ttl_totals(writes: DataFrame, as_of: Column, ttl_seconds: int = TTL_SECONDS,
                targets: tuple[str, ...] = ("word_edges", "places")) -> DataFrame:
     """Expiring totals of stored deltas: alive keys with the sum of their last run."""

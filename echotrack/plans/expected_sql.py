@@ -336,6 +336,16 @@ writes AS (
   FROM counted c JOIN cp p USING (msg_id) GROUP BY ALL
 )""" + _EXPIRING.replace("{key}", "place")
 
+PLACE_EPISODES_JOB_SQL = with_ctes(CLEAN_POSTS, _STREAM_REGISTRY, _STREAM_CLEAN_MATCHES) + """,
+writes AS (
+  SELECT c.word, lower(p.place) AS place, epoch_us(p.received_at) // 5000000 * 5 AS w FROM counted c JOIN cp p USING (msg_id)
+),
+g AS (SELECT *, coalesce(w - lag(w) OVER win >= 1200, true) AS starts FROM writes WINDOW win AS (PARTITION BY word, place ORDER BY w)),
+r AS (SELECT *, sum(starts::INT) OVER (PARTITION BY word, place ORDER BY w) AS run FROM g),
+clock AS (SELECT max(epoch_us(received_at) // 5000000 * 5) AS as_of FROM cp)
+SELECT word, place, make_timestamp(min(w) * 1000000) AS started_at, make_timestamp(max(w) * 1000000) AS last_write, count(*)::BIGINT AS posts
+FROM r, clock GROUP BY word, place, run, as_of HAVING as_of - max(w) >= 1200"""
+
 KEYWORD_SUBSET_JOB_SQL = with_ctes(CLEAN_POSTS) + """
 SELECT msg_id, value FROM cf0 WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.text') = 'VARCHAR'
   AND (contains(j ->> '$.text', 'rain') OR contains(j ->> '$.text', 'Storm'))"""
@@ -520,3 +530,38 @@ SELECT msg_id, received_at, value, count(*) OVER copies AS copies
 FROM o WHERE json_exists(j, '$.created_at') AND (id IS NULL OR id NOT IN (SELECT id FROM gone))
 WINDOW copies AS (PARTITION BY id, CASE WHEN id IS NULL THEN msg_id END)
 QUALIFY row_number() OVER (PARTITION BY id, CASE WHEN id IS NULL THEN msg_id END ORDER BY received_at, msg_id) = 1"""
+
+TERM_COVERAGE_JOB_SQL = with_ctes(CLEAN_POSTS, _STREAM_REGISTRY) + f""",
+texts AS (SELECT msg_id, text, regexp_extract_all(lower(text), {TOKEN}) AS found FROM cp),
+asked AS (SELECT word, regexp_extract_all(lower(word), {TOKEN}) AS wanted FROM reg),
+tested AS (SELECT word, contains(text, word) AS c, list_has_any(found, wanted) AS m FROM asked LEFT JOIN texts ON true)
+SELECT word, count_if(c)::BIGINT AS contained, count_if(m)::BIGINT AS matched, count_if(c AND m)::BIGINT AS both FROM tested GROUP BY word"""
+
+PLACE_RECOVERY_JOB_SQL = """
+WITH m AS (SELECT msg_id, CASE WHEN json_valid(value) THEN value::JSON END AS j FROM post_feed),
+o AS (
+  SELECT row_number() OVER () AS rid, msg_id, json_type(j, '$.text') = 'VARCHAR' AS has_text,
+         CASE WHEN json_type(j, '$.place.name') = 'VARCHAR' THEN j ->> '$.place.name' END AS name,
+         CASE WHEN json_type(j, '$.place.country_code') = 'VARCHAR' THEN j ->> '$.place.country_code' END AS cc,
+         try_cast(j -> '$.coordinates.coordinates[0]' AS DOUBLE) AS lon, try_cast(j -> '$.coordinates.coordinates[1]' AS DOUBLE) AS lat,
+         try_cast(j -> '$.place.bounding_box.coordinates[0]' AS DOUBLE[][]) AS ring
+  FROM m WHERE json_type(j) = 'OBJECT'
+),
+b AS (
+  SELECT DISTINCT regexp_replace(name || ', ' || cc, '[^\\x00-\\x7F]', '', 'g') AS place,
+         list_transform(ring, lambda p: p[1]) AS xs, list_min(list_transform(ring, lambda p: p[2])) AS south, list_max(list_transform(ring, lambda p: p[2])) AS north
+  FROM o WHERE name <> '' AND cc <> '' AND len(ring) > 0
+),
+boxes AS (
+  SELECT place, south, north, list_max(xs) - list_min(xs) > 180 AS crosses,
+         CASE WHEN crosses THEN list_min(list_filter(xs, lambda x: x > 0)) ELSE list_min(xs) END AS west,
+         CASE WHEN crosses THEN list_max(list_filter(xs, lambda x: x < 0)) ELSE list_max(xs) END AS east
+  FROM b
+),
+u AS (SELECT * FROM o WHERE has_text AND (name IS NULL OR cc IS NULL) AND lon IS NOT NULL AND lat IS NOT NULL),
+hit AS (
+  SELECT rid, boxes.place, (east - west + CASE WHEN crosses THEN 360 ELSE 0 END) * (north - south) AS area
+  FROM u JOIN boxes ON lat BETWEEN south AND north AND CASE WHEN crosses THEN lon >= west OR lon <= east ELSE lon BETWEEN west AND east END
+),
+best AS (SELECT rid, place FROM hit QUALIFY row_number() OVER (PARTITION BY rid ORDER BY area, place) = 1)
+SELECT msg_id, best.place FROM u LEFT JOIN best USING (rid)"""

@@ -281,3 +281,30 @@ def test_late_terms_read_only_the_hours_since_their_request(spark):
     late = SJ.stored_posts(spark, layout, since=T0 + dt.timedelta(minutes=65))
     hours = {path.split("hour=")[1].split("/")[0] for path in late.inputFiles()}
     assert hours == {str(int((T0 + dt.timedelta(hours=1)).timestamp()) // 3600)} and late.count() == 2
+
+
+def test_place_totals_leave_when_they_expire(spark):
+    def post(number, minute):
+        return number, T0 + dt.timedelta(minutes=minute), clean_message("rain", "Oslo, NO")
+
+    src, layout, _, _ = deployment(spark, "clean_feed", [[post(0, 0), post(1, 19)]])
+    source = SJ.Source("parquet", src, schema=SCHEMAS["clean_feed"])
+    stop = spark.createDataFrame([("and",)], "word STRING")
+
+    def run(*rows):
+        if rows:
+            spark.createDataFrame(rows, SCHEMAS["clean_feed"]).coalesce(1).write.mode("append").parquet(src)
+        SJ.start_counting(spark, source, layout, "clean", stop, trigger={"availableNow": True}, keep_episodes=True, merge_every=2).awaitTermination()
+        SJ.expire_places(spark, layout)
+        minutes = [sorted(((r.started_at - T0).seconds // 60, (r.last_write - T0).seconds // 60, r.posts) for r in df.collect())
+                   for df in (SJ.live_places(spark, layout), SJ.place_episodes(spark, layout))]
+        return tuple(minutes)
+
+    assert run() == ([(0, 19, 2)], [])
+    # a post about nothing tracked moves the clock: the total is 20 minutes old and leaves
+    assert run((2, T0 + dt.timedelta(minutes=39), clean_message("sun", "Oslo, NO"))) == ([], [(0, 19, 2)])
+    assert run() == ([], [(0, 19, 2)])  # a restart changes nothing
+    assert run(post(3, 45), post(4, 50)) == ([(45, 50, 2)], [(0, 19, 2)])
+    assert run(post(5, 90), post(6, 30)) == ([(90, 90, 1)], [(0, 50, 5)])  # one came late and joins two episodes
+    os.remove(layout.path("episode_steps", "4.done"))  # as if the last step had been interrupted
+    assert run() == ([(90, 90, 1)], [(0, 50, 5)])

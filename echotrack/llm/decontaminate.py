@@ -128,6 +128,6 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, text_col: str
     Rows are told apart by their texts, so ids may be missing or repeated.
     """
     digest = F.unhex(F.sha2(F.encode(F.coalesce(F.col(text_col), F.lit("")), "UTF-8"), 256))
-    texts = documents.select(digest.alias("_digest"), F.col(text_col).alias("text"))
-    found = contaminated(texts, benchmark, id_col="_digest", **options).select(F.col("_digest").alias("_found")).distinct()
-    return documents.join(saved(found, "contaminated"), digest == F.col("_found"), "left_anti")
+    rows = documents.select(F.struct("*").alias("row"), digest.alias("digest"), F.col(text_col).alias("text"))
+    found = contaminated(rows.select("digest", "text"), benchmark, id_col="digest", **options).select(F.col("digest").alias("found")).distinct()
+    return rows.join(saved(found, "contaminated"), F.col("digest") == F.col("found"), "left_anti").select("row.*")

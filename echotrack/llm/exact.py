@@ -106,9 +106,11 @@ def keep_one(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     found = exact_duplicates(documents, id_col, text_col).where(~F.col("kept"))
     stays = F.col(id_col).eqNullSafe(F.col("keep_id"))
-    copies = saved(found.select(F.col(id_col).alias("_id"), F.col("text_sha256").alias("_sha"), stays.alias("_stays")).distinct(), "copies")
+    copies = saved(found.select(F.col(id_col).alias("copy_id"), F.col("text_sha256").alias("copy_sha"), stays.alias("stays")).distinct(), "copies")
     sha = F.sha2(F.encode(F.coalesce(F.col(text_col), F.lit("")), "UTF-8"), 256)
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & (sha == F.col("_sha"))
+    # Whole rows travel in one column, so that no column of theirs can clash with the others.
+    rows = documents.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), sha.alias("sha"))
+    same = F.col("id").eqNullSafe(F.col("copy_id")) & (F.col("sha") == F.col("copy_sha"))
     # Only rows that repeat the kept id and text are shuffled to pick one of them.
-    repeated = documents.join(copies.where("_stays"), same).dropDuplicates(["_id", "_sha"]).select(documents.columns)
-    return documents.join(copies, same, "left_anti").union(repeated)
+    repeated = rows.join(copies.where("stays"), same).dropDuplicates(["copy_id", "copy_sha"])
+    return rows.join(copies, same, "left_anti").select("row").union(repeated.select("row")).select("row.*")

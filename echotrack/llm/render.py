@@ -10,12 +10,15 @@ menus and footers included.
 
 from __future__ import annotations
 
+import math
 import re
+import sys
 import unicodedata
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -41,9 +44,12 @@ ENDS = {
     "tr": (CELLS | {"tr", "caption"}, {"table"}),
 } | dict.fromkeys(["thead", "tbody", "tfoot"], (CELLS | {"tr", "thead", "tbody", "tfoot", "caption"}, {"table"}))
 ENDS_PARAGRAPH = BLOCKS - {"html", "body", "option", "optgroup", "select", "textarea", "tr", "thead", "tbody", "tfoot", "caption"}
-# Visible elements below this depth are laid out as a sequence, so that nesting can't exhaust the stack.
+# Visible elements below this depth are laid out as a sequence, as browsers do from the same depth on.
 # Items, rows and cells go with their list or table.
-MAX_DEPTH = 150
+MAX_DEPTH = 512
+FRAMES = 20 * MAX_DEPTH  # calls that the layout of so many levels may nest
+# Form fields that don't show their value as text.
+NO_VALUE = frozenset("hidden password checkbox radio file image range color".split())
 PARTS = CELLS | {"li", "tr", "thead", "tbody", "tfoot"}
 UNSEEN = re.compile(r"(?i)(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\b")
 SPACE = re.compile(r"[ \t\r\n\f]+")
@@ -86,6 +92,8 @@ class TreeBuilder(HTMLParser):
             self._mark_edge(node)
         elif not hidden:
             self.open[-1].children.append(node)
+            if tag == "input" and (values.get("type") or "").lower() not in NO_VALUE:
+                node.children.append(f" {values.get('value') or ''} ")
         if tag not in VOID:
             self.places[tag].append(len(self.open))
             self.open.append(node)
@@ -175,6 +183,7 @@ def render(html: str | None) -> str:
     builder = TreeBuilder()
     builder.feed(html or "")
     builder.close()
+    sys.setrecursionlimit(max(sys.getrecursionlimit(), FRAMES))
     return "\n".join(_block(builder.root)).strip("\n")
 
 
@@ -224,7 +233,9 @@ def _plain(node: Node) -> str:
 
 
 def _list(node: Node) -> list[str]:
-    number, lines = _number(node.attrs.get("start"), 1), []
+    back = "reversed" in node.attrs
+    items = sum(isinstance(c, Node) and c.tag == "li" for c in node.children)
+    number, lines = _number(node.attrs.get("start"), items if back else 1), []
     for child in node.children:
         wrapper = Node("div", {})
         wrapper.children = [child]
@@ -235,7 +246,7 @@ def _list(node: Node) -> list[str]:
         mark = f"{number}. " if node.tag == "ol" else "- "
         item = _block(child)
         lines += [(mark if i == 0 else " " * len(mark)) + x if x else x for i, x in enumerate(item)]
-        number += 1
+        number += -1 if back else 1
     return lines
 
 
@@ -244,22 +255,35 @@ def _number(value: str | None, default: int) -> int:
 
 
 def _table(node: Node) -> list[str]:
-    """Rows of cells padded to the width of their column; a cell over several columns widens none."""
-    rows: list[list[tuple[list[str], int]]] = []
+    """Rows of cells padded to the width of their column; a cell over several columns widens none.
+
+    A cell over several rows stands in the first of them and keeps its columns free in the others.
+    """
+    rows: list[list[tuple[list[str], int, int]]] = []  # lines of a cell, its first column and the one after its last
     before: list[str] = []
+    taken: dict[int, float] = {}  # how many rows end before a column is free of a cell from above
 
     def collect(part: Node) -> None:
         loose = []
         for child in part.children:
             if isinstance(child, Node) and child.tag in ("thead", "tbody", "tfoot"):
+                taken.clear()
                 collect(child)
+                taken.clear()
             elif isinstance(child, Node) and child.tag == "tr":
                 rows.append([])
                 collect(child)
             elif isinstance(child, Node) and child.tag in CELLS:
                 if not rows or part.tag != "tr":
                     rows.append([])
-                rows[-1].append((_block(child), min(max(_number(child.attrs.get("colspan"), 1), 1), 1000)))
+                column = rows[-1][-1][2] if rows[-1] else 0
+                while taken.get(column, -1) >= len(rows):
+                    column += 1
+                end = column + min(max(_number(child.attrs.get("colspan"), 1), 1), 1000)
+                height = _number(child.attrs.get("rowspan"), 1)
+                if height > 1 or height == 0:  # 0 reaches to the end of the section
+                    taken.update(dict.fromkeys(range(column, end), len(rows) + height - 1 if height else math.inf))
+                rows[-1].append((_block(child), column, end))
             else:
                 loose.append(child)
         if loose:  # captions, and text that stands between cells
@@ -270,23 +294,21 @@ def _table(node: Node) -> list[str]:
     collect(node)
     widths: dict[int, int] = {}
     for row in rows:
-        column = 0
-        for lines, span in row:
-            if span == 1:
+        for lines, column, end in row:
+            if end == column + 1:
                 widths[column] = max(widths.get(column, 0), *map(_width, lines or [""]))
-            column += span
-    return before + [line for row in rows for line in _row(row, widths)]
+    columns = max((row[-1][2] for row in rows if row), default=0)
+    edges = list(accumulate((widths.get(c, 0) + 2 for c in range(columns)), initial=0))
+    return before + [line for row in rows for line in _row(row, edges)]
 
 
-def _row(row: list[tuple[list[str], int]], widths: dict[int, int]) -> Iterator[str]:
-    for i in range(max((len(lines) for lines, _ in row), default=0)):
-        line, column, due = "", 0, 0
-        for lines, span in row:
+def _row(row: list[tuple[list[str], int, int]], edges: list[int]) -> Iterator[str]:
+    for i in range(max((len(lines) for lines, _, _ in row), default=0)):
+        line = ""
+        for lines, column, _ in row:
             text = lines[i] if i < len(lines) else ""
             if text:
-                line += " " * max(due - _width(line), 2 if line else 0) + text
-            due += sum(widths.get(c, 0) + 2 for c in range(column, column + span))
-            column += span
+                line += " " * max(edges[column] - _width(line), 2 if line else 0) + text
         yield line
 
 

@@ -200,7 +200,13 @@ def _entry_frame(entries: list[tuple[np.ndarray, np.ndarray]], sets: list[np.nda
 
 
 def keep_one(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``documents`` with only the smallest id of every component, columns unchanged; rows without an id stay."""
-    found = similar_documents(documents, id_col=id_col, text_col=text_col, **options).where(F.col(id_col) != F.col("component_id"))
-    dropped = saved(found.select(F.col(id_col).alias("_dropped")).distinct(), "near-copies")
-    return documents.join(dropped, F.col(id_col) == F.col("_dropped"), "left_anti")
+    """``documents`` with only the smallest id of every component, columns unchanged.
+
+    Rows without an id are told apart by a 62-bit hash of their texts. They
+    lose to rows with an id, and equal texts among them are one document.
+    """
+    unnamed = F.lit(2**62) + F.shiftrightunsigned(F.xxhash64(text_col), 2)
+    rows = documents.select(F.struct("*").alias("row"), F.coalesce(id_col, unnamed).alias("id"), F.col(text_col).alias("text"))
+    found = similar_documents(rows.select("id", "text"), id_col="id", text_col="text", **options).where("id != component_id")
+    dropped = saved(found.select(F.col("id").alias("dropped")).distinct(), "near-copies")
+    return rows.join(dropped, F.col("id") == F.col("dropped"), "left_anti").select("row.*")

@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import pandas as pd
 import zstandard
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from echotrack.llm.storage import saved
@@ -48,7 +48,7 @@ def archive_pages(pages: DataFrame, folder: str | None = None, captured_at: str
     never revisited. No pages give no files. ``folder`` is any URI that
     pyarrow can write to, by default a new one under the checkpoint root.
     """
-    folder = folder or scratch_path(pages.sparkSession, "warc")
+    folder = _qualified(pages.sparkSession, folder or scratch_path(pages.sparkSession, "warc"))
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     rows = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
     large = rows.where(F.length("payload") >= min_revisit_bytes)
@@ -71,6 +71,14 @@ def read_archives(manifest: DataFrame) -> DataFrame:
     return manifest.select("path").repartition(max(1, manifest.count())).mapInPandas(_read_files, READ_SCHEMA)
 
 
+def _qualified(spark: SparkSession, folder: str) -> str:
+    """The folder as a full URI; without a scheme it lies on the cluster's default file system, not on a task's own disk."""
+    if "://" in folder:
+        return folder
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def _open(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
 

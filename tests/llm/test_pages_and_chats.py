@@ -79,6 +79,26 @@ def test_deeply_nested_pages():
         assert render("<section hidden>" + deep + "<section>no</section>no</section>Yes") == "Yes"
         assert render(deep + "<div>One</div>two<p>Three</p>four") == "One\ntwo\n\nThree\n\nfour"
     cells = "<table><tr><td>a<td>b<tr><td>cc<td>d</table>"
-    assert render("<div>" * 148 + cells + "end") == render(cells + "end")
+    assert render("<div>" * 500 + cells + "end") == render(cells + "end")
+    assert render("<div>" * 500 + "<blockquote>Quoted") == "    Quoted"
+    lists = "<ul><li>" * 250 + "deep"
+    assert render(lists) == "- " * 250 + "deep"
     for tag in ("div", "table", "ul", "li", "caption", "td", "blockquote"):
         assert render(f"<{tag}>" * 5000 + "deep").strip(" -\n") == "deep"
+
+
+def test_cells_over_several_rows():
+    assert render("<table><tr><td rowspan=2>Alpha<td>b<tr><td>c</table>") == "Alpha  b\n       c"
+    assert render("<table><tr><td>a<td rowspan=0>b<td>c<tr><td>d<td>e<tr><td>f<td>g</table>") == "a  b  c\nd     e\nf     g"
+    assert render("<table><tbody><tr><td rowspan=9>a<td>b<tbody><tr><td>c<td>d</table>") == "a  b\nc  d"
+    assert render("<table><tr><td colspan=2 rowspan=2>wide<td>b<tr><td>c<tr><td>1<td>2<td>3</table>") == "wide  b\n      c\n1  2  3"
+
+
+def test_form_fields_and_reversed_lists():
+    assert render('Find<input type=submit value="Search"><input type=hidden value=no><input type=checkbox value=no>now') == "Find Search now"
+    assert render("<ol reversed><li>a<li>b<li value=7>c<li>d</ol>") == "4. a\n3. b\n7. c\n6. d"
+
+
+def test_archive_folder_is_a_full_path(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "u", "text")], "page_id long, url string, html string")
+    assert warc.archive_pages(pages, str(tmp_path / "warc")).first().path.startswith("file:/")

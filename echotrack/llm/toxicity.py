@@ -80,13 +80,8 @@ def fit(labelled: DataFrame, max_documents: int = 20_000, max_chars: int = 20_00
     return model
 
 
-def score(documents: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
-    """Adds ``score`` (0 to 1) and ``toxic_spans``, replacing columns of these names.
-
-    Spans are (start, length, probability) of words whose marginal is at least
-    one half, in characters counted from 0. A null or empty text has no spans
-    and the score of a document without lexicon words.
-    """
+def scorer(model: Model):
+    """A function of a text column that gives its ``score`` and ``toxic_spans`` (see :func:`score`)."""
     schema = "score double, toxic_spans array<struct<start: int, length: int, probability: double>>"
 
     @F.pandas_udf(schema)
@@ -94,7 +89,17 @@ def score(documents: DataFrame, model: Model, text_col: str = "text") -> DataFra
         for texts in batches:
             yield _score(model, texts)
 
-    result = documents.withColumn("_scored", scored(F.col(text_col)))
+    return scored
+
+
+def score(documents: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
+    """Adds ``score`` (0 to 1) and ``toxic_spans``, replacing columns of these names.
+
+    Spans are (start, length, probability) of words whose marginal is at least
+    one half, in characters counted from 0. A null or empty text has no spans
+    and the score of a document without lexicon words.
+    """
+    result = documents.withColumn("_scored", scorer(model)(F.col(text_col)))
     return result.withColumn("score", F.col("_scored.score")).withColumn("toxic_spans", F.col("_scored.toxic_spans")).drop("_scored")
 
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from echotrack.llm import decontaminate, exact, mixing, queries, setjoin, toxicity
 from echotrack.llm.storage import saved
@@ -21,8 +20,7 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that are more likely toxic than not."""
     model = queries.toxicity_model(docs, queries.read(spark, data_dir, "labels"))
-    rows = docs.select(F.struct("*").alias("row"), "text")  # apart from the score, in case documents have one of their own
-    return toxicity.score(rows, model).where("score < 0.5").select("row.*")
+    return docs.where(toxicity.scorer(model)("text")["score"] < 0.5)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

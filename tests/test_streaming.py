@@ -308,3 +308,11 @@ def test_place_totals_leave_when_they_expire(spark):
     assert run(post(5, 90), post(6, 30)) == ([(90, 90, 1)], [(0, 50, 5)])  # one came late and joins two episodes
     os.remove(layout.path("episode_steps", "4.done"))  # as if the last step had been interrupted
     assert run() == ([(90, 90, 1)], [(0, 50, 5)])
+
+
+def test_posts_of_an_hour_are_stored_in_one_file(spark):
+    rows = [(T0 + dt.timedelta(minutes=i), T0, f"rain {i}", "oslo") for i in range(120)]
+    layout = SJ.Layout(tempfile.mkdtemp(prefix="echotrack-stream-"))
+    SJ.store_posts(layout, spark.createDataFrame(rows, SJ.POST_SCHEMA).repartition(6), 0)
+    stored = SJ.stored_posts(spark, layout)
+    assert len(stored.inputFiles()) == 2 and stored.count() == 120

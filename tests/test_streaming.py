@@ -316,3 +316,15 @@ def test_posts_of_an_hour_are_stored_in_one_file(spark):
     SJ.store_posts(layout, spark.createDataFrame(rows, SJ.POST_SCHEMA).repartition(6), 0)
     stored = SJ.stored_posts(spark, layout)
     assert len(stored.inputFiles()) == 2 and stored.count() == 120
+
+
+def test_totals_that_never_expire_store_one_count_per_batch_and_key(spark):
+    stop = spark.createDataFrame([("and",), ("the",)], "word STRING")
+    totals = []
+    for keep_times in (True, False):
+        src, layout, _, _ = deployment(spark, "clean_feed", [clean_rows(0)])
+        source = SJ.Source("parquet", src, schema=SCHEMAS["clean_feed"])
+        SJ.start_counting(spark, source, layout, "clean", stop, {"availableNow": True}, keep_times=keep_times).awaitTermination()
+        totals.append([as_map(SJ.running_totals(spark, layout, n, k), k) for n, k in (("word_edges", "neighbour"), ("places", "place"))])
+    assert totals[0] == totals[1] and totals[0][0][("rain", "rain")] > 1
+    assert [layout.store(spark, n).deltas("word STRING").count() for n in ("word_edges", "places")] == [len(t) for t in totals[1]]

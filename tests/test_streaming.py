@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from echotrack.operators import cooccur as C
 from echotrack.operators import match as M
+from echotrack.operators import totals as TO
 from echotrack.plans import streams
 from echotrack.sources import feeds as FD
 from echotrack.sources import terms as TR
@@ -328,3 +329,14 @@ def test_totals_that_never_expire_store_one_count_per_batch_and_key(spark):
         totals.append([as_map(SJ.running_totals(spark, layout, n, k), k) for n, k in (("word_edges", "neighbour"), ("places", "place"))])
     assert totals[0] == totals[1] and totals[0][0][("rain", "rain")] > 1
     assert [layout.store(spark, n).deltas("word STRING").count() for n in ("word_edges", "places")] == [len(t) for t in totals[1]]
+
+
+def test_first_and_last_writes_expire_like_all_writes(spark):
+    seconds = [0, 5, 600, 1195, 1200, 2399, 3600, 3605, 4790, 5990, 5995]
+    rows = [(key, T0 + dt.timedelta(seconds=s)) for key, step in (("a", 1), ("b", 2), ("c", 3)) for s in seconds[::step]]
+    writes = spark.createDataFrame(rows, "key STRING, write_ts TIMESTAMP")
+    kept = TO.first_and_last_writes(writes.withColumn("stretch", TO.stretch_of("write_ts")), ["key"], "write_ts")
+    as_of = F.lit(T0 + dt.timedelta(seconds=6000))
+    alive = [sorted(map(tuple, TO.expiring_totals(w, ["key"], "write_ts", value, as_of).collect())) for w, value in ((writes, None), (kept, "delta"))]
+    assert alive[0] == alive[1] and len(alive[0]) > 1
+    assert kept.count() < writes.count() and kept.agg(F.sum("delta")).first()[0] == len(rows)

@@ -64,6 +64,20 @@ def test_one_of_equal_texts_stays(spark):
     assert sorted((r.text or "", r.doc_id or 0) for r in left) == [("", 0), ("a", 1), ("b", 0), ("c", 0), ("d", 2), ("e", 2), ("f", 4)]
 
 
+def test_texts_are_shuffled_once_to_drop_copies(spark):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "4k")  # less than the table of copies takes
+    try:
+        documents = spark.range(2000).selectExpr("id as doc_id", "concat('text ', id div 2) as text")
+        left = exact.keep_one(documents)
+        plan = left._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("SortMergeJoin") == 1
+        assert sorted(r.doc_id for r in left.collect()) == list(range(1, 2000, 2))
+    finally:
+        spark.conf.set(threshold, before)
+
+
 def test_repeated_strings_are_cut(documents, texts):
     seen = set()
     got = {r.doc_id: r for r in suffixes.remove_repeats(documents, 100).collect()}
